@@ -117,3 +117,11 @@ SELECT station_id, CAST(strptime(obs_date, '%Y%m%d') AS DATE) AS obs_date, kind,
        q_flag IS NULL AS passed_qc
 FROM (SELECT DISTINCT * FROM observations WHERE value IS NOT NULL)
 """
+STATION_EXTREMES_SQL = """
+SELECT station_id,
+       min(value * 0.1 * 1.8 + 32) FILTER (WHERE contains(kind, 'TMIN')) AS min_f,
+       max(value * 0.1 * 1.8 + 32) FILTER (WHERE contains(kind, 'TMAX')) AS max_f
+FROM observations
+WHERE value IS NOT NULL AND (contains(kind, 'TMIN') OR contains(kind, 'TMAX'))
+GROUP BY station_id
+"""

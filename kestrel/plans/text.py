@@ -60,3 +60,7 @@ TOP_WORDS_SQL = f"""
 WITH t AS (SELECT unnest({_WORD_SPLIT}) AS word FROM book_lines)
 SELECT word, count(*) AS n FROM t WHERE word <> '' GROUP BY word ORDER BY n DESC, word LIMIT 20
 """
+WORD_COUNT_UNICODE_SQL = f"""
+WITH t AS (SELECT unnest({_WORD_SPLIT}) AS word FROM book_lines)
+SELECT word, count(*) AS n FROM t WHERE word <> '' GROUP BY word
+"""
