@@ -6,9 +6,12 @@ repeats and self-loops included, directed as listed.
 Breadth-first search runs one join per level: the frontier (vertices first
 reached at the previous level) joins the edge table on its source, new targets
 are kept with an anti-join against the visited set.  The edge table is
-hash-partitioned by source and checkpointed once, so each level shuffles only
-the frontier; each new level is checkpointed once, which keeps the plan
-and lineage short and lets a lost executor recompute one level, not the search.
+checkpointed once and each new level once, which keeps plans and lineage short
+and lets a lost executor recompute one level, not the search.  The edge table
+is deliberately not partitioned by source: a hub vertex would put all of its
+edges into one task at every level.  Adaptive execution instead measures each
+frontier: a small one is broadcast and the edge files are scanned in even
+splits; a large one is joined by sort-merge, with skewed partitions split.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.session import shared_dir
+
 
 def vertex_degree(adjacency: DataFrame) -> DataFrame:
     """Listed neighbours summed over each vertex's lines (a bare line adds 0)."""
@@ -43,16 +48,12 @@ def edge_table(adjacency: DataFrame) -> DataFrame:
     return pairs.where(F.col("dst").isNotNull()).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_listed"))
 
 
-def _prepare_edges(edges: DataFrame, partitions: int | None) -> DataFrame:
-    spark = edges.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    from kestrel.session import shared_dir
-
-    shared_dir(spark)
-    return edges.select("src", "dst", "n_listed").repartition(n, "src").checkpoint(eager=True)
+def _prepare_edges(edges: DataFrame) -> DataFrame:
+    shared_dir(edges.sparkSession)
+    return edges.select("src", "dst", "n_listed").checkpoint(eager=True)
 
 
-def bfs_levels(edges: DataFrame, source: int, max_depth: int = 10, partitions: int | None = None, stop_at=None):
+def bfs_levels(edges: DataFrame, source: int, max_depth: int = 10, stop_at=None):
     """Runs the search level by level.
 
     Returns ``(visited, edges, reached_at)``: ``visited`` holds
@@ -61,8 +62,7 @@ def bfs_levels(edges: DataFrame, source: int, max_depth: int = 10, partitions: i
     and the level that reached ``stop_at`` (None when it was not reached).
     """
     spark = edges.sparkSession
-    prepared = _prepare_edges(edges, partitions)
-    n = prepared.rdd.getNumPartitions()
+    prepared = _prepare_edges(edges)
     start = spark.createDataFrame([(int(source), 0)], "vertex_id bigint, distance int")
     if stop_at is not None and int(stop_at) == int(source):
         return start, prepared, 0
@@ -75,8 +75,7 @@ def bfs_levels(edges: DataFrame, source: int, max_depth: int = 10, partitions: i
         for level in levels[1:]:
             seen = seen.unionByName(level.select("vertex_id"))
         nxt = (
-            frontier.repartition(n, "vertex_id")
-            .join(prepared, F.col("vertex_id") == F.col("src"))
+            frontier.join(prepared, F.col("vertex_id") == F.col("src"))
             .select(F.col("dst").alias("vertex_id"))
             .distinct()
             .join(seen, "vertex_id", "left_anti")
@@ -96,13 +95,13 @@ def bfs_levels(edges: DataFrame, source: int, max_depth: int = 10, partitions: i
     return visited, prepared, reached_at
 
 
-def bfs_distances(edges: DataFrame, source: int, max_depth: int = 10, partitions: int | None = None) -> DataFrame:
+def bfs_distances(edges: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
     """Fewest hops from ``source`` to every vertex reachable within ``max_depth``; unreached are absent."""
-    visited, _, _ = bfs_levels(edges, source, max_depth, partitions)
+    visited, _, _ = bfs_levels(edges, source, max_depth)
     return visited
 
 
-def degrees_of_separation(edges: DataFrame, source: int, target: int, max_depth: int = 10, partitions=None) -> DataFrame:
+def degrees_of_separation(edges: DataFrame, source: int, target: int, max_depth: int = 10) -> DataFrame:
     """``(distance, hits)`` from ``source`` to ``target``.
 
     ``hits`` counts listed edges (repeats included) into the target from
@@ -111,7 +110,7 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int, max_depth:
     """
     spark = edges.sparkSession
     schema = "distance int, hits bigint"
-    visited, prepared, reached_at = bfs_levels(edges, source, max_depth, partitions, stop_at=target)
+    visited, prepared, reached_at = bfs_levels(edges, source, max_depth, stop_at=target)
     if reached_at is None:
         return spark.createDataFrame([(None, 0)], schema)
     if reached_at == 0:
