@@ -121,6 +121,11 @@ def customer_spend_sorted(purchases: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- weather
+def with_fahrenheit(obs: DataFrame, value_col: str = "value") -> DataFrame:
+    """Adds ``temp_f``: the reading in tenths of a degree Celsius, in Fahrenheit."""
+    return obs.withColumn("temp_f", tenths_c_to_f(F.col(value_col)))
+
+
 def filter_kind(obs: DataFrame, token: str) -> DataFrame:
     """Readings whose kind contains ``token`` (case-sensitive) and have a value."""
     return obs.where(F.col("kind").contains(token) & F.col("value").isNotNull())

@@ -16,12 +16,14 @@ def _count(tokens: DataFrame, keys=("word",)) -> DataFrame:
     return tokens.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _ascii_after_counting(counts: DataFrame) -> DataFrame:
-    """Deletes non-ASCII characters from counted words and drops words left empty.
+def clean_ascii(df: DataFrame, column: str) -> DataFrame:
+    """Deletes non-ASCII characters from ``column`` and drops rows left empty."""
+    return df.withColumn(column, strip_non_ascii(F.col(column))).where(F.col(column) != "")
+
 
-    Words are not regrouped, so two counted words may now read the same.
-    """
-    return counts.select(strip_non_ascii(F.col("word")).alias("word"), "n").where(F.col("word") != "")
+def _ascii_after_counting(counts: DataFrame) -> DataFrame:
+    """Cleans counted words to ASCII without regrouping, so two rows may now read the same."""
+    return clean_ascii(counts, "word").select("word", "n")
 
 
 def word_tokens_of(lines: DataFrame, line_col: str = "line", keep=()) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import ingest, similarity, sketches, summaries
 from kestrel.operators.learning import recommend_for_user, train_als
+from kestrel.operators.upsert import LatestRatings
 from kestrel.session import run_dir
 from kestrel.sources.sinks import write_and_read, write_table
 from kestrel.sources.tables import read_table
@@ -78,8 +79,7 @@ def similarity_export(
     recomputing them.
     """
     out = out_dir or run_dir(spark, "similarity_export")
-    sims = similarity.item_similarity(_ratings(spark, data_dir)).orderBy("movie_a", "movie_b")
-    write_table(sims, out)
+    similarity.write_similarities(similarity.item_similarity(_ratings(spark, data_dir)), out)
     saved = spark.read.parquet(out)
     return similarity.best_matches(saved, _movies(spark, data_dir), movie_id, min_score, min_strength, k)
 
@@ -116,8 +116,6 @@ def ingest_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def ratings_latest_upsert(spark: SparkSession, data_dir: str, target: str | None = None, merge_id: int | None = None) -> DataFrame:
     """Merges the ratings table into a latest-rating table and returns the merged table."""
-    from kestrel.operators.upsert import LatestRatings
-
     table = LatestRatings(spark, target or run_dir(spark, "ratings_latest"))
     table.merge(_ratings(spark, data_dir), merge_id)
     return table.read()

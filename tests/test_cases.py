@@ -163,3 +163,19 @@ def test_domestic_requires_same_nation(spark):
     rows = warehouse.domestic_sales_detail(tables, "ASIA").collect()
     assert [tuple(r) for r in rows] == [("N1", 20.0, 0.5)]
     assert [tuple(r) for r in warehouse.nation_revenue(tables, "ASIA", "1996-01-01", 12).collect()] == [("N1", 10.0)]
+
+
+def test_similarity_writer_orders_pairs(spark, tmp_path):
+    sims = spark.createDataFrame([(3, 4, 0.5, 2), (1, 9, 1.0, 1), (1, 2, 0.9, 3)], "movie_a bigint, movie_b bigint, score double, strength bigint")
+    similarity.write_similarities(sims, str(tmp_path / "p"))
+    back = spark.read.parquet(str(tmp_path / "p")).collect()
+    assert sorted((r.movie_a, r.movie_b) for r in back) == [(1, 2), (1, 9), (3, 4)]
+    similarity.write_similarities(sims, str(tmp_path / "t"), fmt="text")
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "t")).collect()) == ["1 2 0.9 3", "1 9 1.0 1", "3 4 0.5 2"]
+
+
+def test_clean_ascii_and_fahrenheit(spark):
+    df = spark.createDataFrame([("café",), ("ü",), ("ok",)], "w string")
+    assert sorted(r.w for r in words.clean_ascii(df, "w").collect()) == ["caf", "ok"]
+    obs = spark.createDataFrame([(-148,)], "value int")
+    assert summaries.with_fahrenheit(obs).first().temp_f == pytest.approx(5.36)
