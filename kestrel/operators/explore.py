@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension sides below this many rows may be broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
+from kestrel.operators.joins import broadcast_if_small
+
 
 
 def preview_table(df: DataFrame, n: int = 5, columns=None, order_by=None) -> DataFrame:
@@ -39,10 +39,6 @@ def table_row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _bounded(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def nation_region_cross(nation: DataFrame, region: DataFrame) -> DataFrame:
     """Every nation name with every region name.
 
@@ -50,15 +46,12 @@ def nation_region_cross(nation: DataFrame, region: DataFrame) -> DataFrame:
     broadcast only after its row count is checked; otherwise Spark runs a
     partitioned Cartesian product.
     """
-    names = region.select("r_name")
-    if _bounded(names, BROADCAST_MAX_ROWS):
-        names = F.broadcast(names)
-    return nation.select("n_name").crossJoin(names)
+    return nation.select("n_name").crossJoin(broadcast_if_small(region.select("r_name")))
 
 
 def nations_by_region(nation: DataFrame, region: DataFrame) -> DataFrame:
     return (
-        nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"))
+        nation.join(broadcast_if_small(region), F.col("n_regionkey") == F.col("r_regionkey"))
         .select("r_name", "n_name")
         .orderBy("r_name", "n_name")
     )
@@ -66,7 +59,7 @@ def nations_by_region(nation: DataFrame, region: DataFrame) -> DataFrame:
 
 def suppliers_by_nation(nation: DataFrame, supplier: DataFrame) -> DataFrame:
     return (
-        supplier.join(nation, F.col("s_nationkey") == F.col("n_nationkey"))
+        supplier.join(broadcast_if_small(nation), F.col("s_nationkey") == F.col("n_nationkey"))
         .select("n_name", "s_name")
         .orderBy("n_name")
     )

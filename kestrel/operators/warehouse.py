@@ -7,8 +7,9 @@ with nation and region attached through the shared nation key.
 Plan shape: the small dimensions (region, nation) are narrowed first, customers
 and suppliers are cut to the chosen region, orders are cut by the period (a
 range on the bare ``o_orderdate`` column, so the bounds reach the Parquet scan),
-and the fact table is joined last.  Spark picks broadcast or sort-merge joins
-from table sizes; adaptive execution splits skewed join partitions.
+and the fact table is joined last.  The nation list is broadcast after a row
+count proves it small; for the other joins Spark picks broadcast or
+sort-merge from table sizes, and adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.measures import money
+from kestrel.operators.joins import broadcast_if_small
 
 
 def _date(value) -> dt.date:
@@ -71,7 +73,9 @@ def domestic_lines(
     region_df = tables["region"].select("r_regionkey", "r_name")
     if region is not None:
         region_df = region_df.where(F.col("r_name") == region)
-    nations = (
+    # Nations are few; broadcasting them (after a size check) keeps customers
+    # and suppliers from being shuffled on a key with a handful of values.
+    nations = broadcast_if_small(
         tables["nation"]
         .select("n_nationkey", "n_name", "n_regionkey")
         .join(region_df, F.col("n_regionkey") == F.col("r_regionkey"))
@@ -153,36 +157,23 @@ def nation_price_range(tables, region: str, start, months: int | None = None) ->
 def regional_report(tables, start="1992-01-01", first_year: int = 1992, last_year: int = 1997) -> DataFrame:
     """All five measures per region, nation and year, plus an open-ended total.
 
-    One scan and one join of the fact table.  Lines are aggregated per
-    (region, nation, year) first; the totals (``year`` null, every line from
-    ``start`` onward, later years included) are then rolled up from those
-    partial rows, which are few.  Years are restricted only after that roll-up.
+    One scan and one join of the fact table feed a single grouping-sets
+    aggregate: per (region, nation, year) and per (region, nation) with
+    ``year`` null, the total of every line from ``start`` onward, later years
+    included.  The partial aggregate runs right after the join inside each
+    task, so only a few rows per group leave it.  Years are restricted after
+    aggregating, which keeps the totals open-ended.
     """
     lines = domestic_lines(tables, None, start, None).withColumn("year", F.year("o_orderdate"))
-    per_year = lines.groupBy("r_name", "n_name", "year").agg(
-        _revenue().alias("revenue"),
+    measures = lines.groupingSets([["r_name", "n_name", "year"], ["r_name", "n_name"]], "r_name", "n_name", "year").agg(
+        _revenue().cast("double").alias("revenue"),
         F.max("l_discount").alias("max_discount"),
-        _discounts().alias("discounts"),
+        _discounts().cast("double").alias("discounts"),
         F.min("l_extendedprice").alias("min_price"),
         F.max("l_extendedprice").alias("max_price"),
+        F.grouping_id().alias("level"),
     )
-    totals = per_year.groupBy("r_name", "n_name").agg(
-        F.sum("revenue").alias("revenue"),
-        F.max("max_discount").alias("max_discount"),
-        F.sum("discounts").alias("discounts"),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
-    ).withColumn("year", F.lit(None).cast("int"))
-    years = per_year.where(F.col("year").between(first_year, last_year))
-    cols = ["r_name", "n_name", "year", "revenue", "max_discount", "discounts", "min_price", "max_price"]
-    out = years.select(*cols).unionByName(totals.select(*cols))
-    return out.select(
-        "r_name",
-        "n_name",
-        F.col("year").cast("int").alias("year"),
-        F.col("revenue").cast("double").alias("revenue"),
-        "max_discount",
-        F.col("discounts").cast("double").alias("discounts"),
-        "min_price",
-        "max_price",
+    keep = (F.col("level") == 1) | ((F.col("level") == 0) & F.col("year").between(first_year, last_year))
+    return measures.where(keep).select(
+        "r_name", "n_name", F.col("year").cast("int").alias("year"), "revenue", "max_discount", "discounts", "min_price", "max_price"
     )
