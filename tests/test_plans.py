@@ -62,3 +62,42 @@ def test_top_k_per_movie_limits_inside_tasks(spark, sf001):
 def test_kind_filter_pushed(spark, sf001):
     plan = _plan(people.station_min_temp(spark, sf001))
     assert "StringContains(kind,TMIN)" in plan
+
+
+@pytest.fixture
+def skew_settings(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_heavy_rater_is_split_across_tasks(spark, skew_settings):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from kestrel.operators import similarity
+
+    # Made-up ratings in which user 1 holds a third of all rows.
+    rows = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 2000 + 2).alias("user_id"),
+        (F.col("id") % 500).alias("movie_id"),
+        (F.col("id") % 5 + 1).cast("double").alias("rating"),
+        F.lit(dt.datetime(2020, 1, 1)).alias("rated_at"),
+    )
+    sims = similarity.item_similarity(rows)
+    sims.collect()
+    assert "SortMergeJoin(skew=true)" in sims._jdf.queryExecution().executedPlan().toString()
