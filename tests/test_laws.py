@@ -200,3 +200,41 @@ def test_capped_similarity_bounds_heavy_users(spark, sf001):
 
 def test_unique_run_dirs(spark):
     assert run_dir(spark, "x") != run_dir(spark, "x")
+
+
+def test_als_maps_ids_beyond_32_bits(spark):
+    import datetime as dt
+
+    big = 2**40
+    # Made-up ratings whose ids do not fit in 32 bits.
+    rows = [(big + u, big * 2 + m, float((u * m) % 5 + 1), dt.datetime(2020, 1, 1)) for u in range(30) for m in range(12)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, rated_at timestamp")
+    model = L.train_als(df, rank=4, iterations=3)
+    recs = model.recommend(3).collect()
+    assert {r.user_id for r in recs} == {big + u for u in range(30)}
+    assert all(big * 2 <= r.movie_id < big * 2 + 12 for r in recs)
+    assert model.predict(df).count() == len(rows)
+
+
+def test_quarantine_reasons(spark):
+    from kestrel.operators import ingest
+
+    people_rows = spark.createDataFrame(
+        [(1, " Ada ", 30, 5), (2, "B", None, 5), (3, "C", 150, 5), (4, "D", 20, -1), (1, " Ada ", 30, 5)],
+        "person_id bigint, name string, age int, num_friends int",
+    )
+    clean, rejected = ingest.ingest_people(people_rows)
+    assert [tuple(r) for r in clean.collect()] == [(1, "Ada", 30, 5)]
+    assert sorted(r.reason for r in rejected.collect()) == ["age out of range", "missing age", "negative num_friends"]
+    obs = spark.createDataFrame(
+        [("S", "20200101", "TMAX", 100, None, None, None, None), ("S", "20200101", "PRCP", None, None, None, None, None),
+         ("S", "20200102", "PRCP", 7, None, "X", None, None)],
+        "station_id string, obs_date string, kind string, value int, m_flag string, q_flag string, s_flag string, obs_time string",
+    )
+    clean, rejected = ingest.ingest_observations(obs)
+    got = sorted(map(tuple, clean.collect()))
+    import datetime as dt
+
+    assert got[0] == ("S", dt.date(2020, 1, 1), "TMAX", 100, pytest.approx(50.0), True)
+    assert got[1] == ("S", dt.date(2020, 1, 2), "PRCP", 7, None, False)
+    assert [r.reason for r in rejected.collect()] == ["missing value"]
