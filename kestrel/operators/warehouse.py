@@ -84,7 +84,8 @@ def domestic_lines(
     customers = (
         tables["customer"]
         .select("c_custkey", "c_nationkey")
-        .join(nations.select("n_nationkey"), F.col("c_nationkey") == F.col("n_nationkey"), "left_semi")
+        .join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
+        .select("c_custkey", "c_nationkey", "n_name", "r_name")
     )
     suppliers = (
         tables["supplier"]
@@ -96,13 +97,9 @@ def domestic_lines(
         orders = orders.where(period_filter(F.col("o_orderdate"), start, months))
     regional_orders = orders.join(customers, F.col("o_custkey") == F.col("c_custkey")).drop("o_custkey", "c_custkey")
     lines = tables["lineitem"].select("l_orderkey", "l_suppkey", *line_cols)
-    joined = (
-        lines.join(regional_orders, F.col("l_orderkey") == F.col("o_orderkey"))
-        .join(
-            suppliers,
-            (F.col("l_suppkey") == F.col("s_suppkey")) & (F.col("c_nationkey") == F.col("s_nationkey")),
-        )
-        .join(nations, F.col("s_nationkey") == F.col("n_nationkey"))
+    joined = lines.join(regional_orders, F.col("l_orderkey") == F.col("o_orderkey")).join(
+        suppliers,
+        (F.col("l_suppkey") == F.col("s_suppkey")) & (F.col("c_nationkey") == F.col("s_nationkey")),
     )
     return joined.select("r_name", "n_name", "o_orderdate", *line_cols, *[c for c in order_cols if c != "o_orderdate"])
 
