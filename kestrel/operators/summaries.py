@@ -94,6 +94,27 @@ def user_activity(ratings: DataFrame) -> DataFrame:
     )
 
 
+def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre: valid rating rows, rated movies and mean rating (a movie counts in each of its genres).
+
+    Ratings are first reduced to one row per movie (count and sum), so the join
+    with the catalogue sees one row per movie however popular it is.
+    """
+    per_movie = valid_ratings(ratings).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
+    )
+    genres = movies.select("movie_id", F.explode("genres").alias("genre")).where(F.col("genre").isNotNull())
+    return (
+        per_movie.join(genres, "movie_id")
+        .groupBy("genre")
+        .agg(
+            F.sum("n").alias("n_ratings"),
+            F.count(F.lit(1)).alias("n_movies"),
+            (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- people
 def filter_age_range(people: DataFrame, lo: int = 13, hi: int = 19) -> DataFrame:
     return people.where(F.col("age").between(lo, hi))
@@ -154,6 +175,28 @@ def station_max_temp(obs: DataFrame) -> DataFrame:
     return station_extreme(obs, "TMAX", lowest=False)
 
 
+def station_monthly_means(obs: DataFrame) -> DataFrame:
+    """Per station and calendar month: mean TMIN and TMAX in Fahrenheit from quality-controlled readings.
+
+    Months come from the ``yyyymmdd`` text; means are over readings, repeats
+    counted, and null where the station has no reading of that kind that month.
+    """
+    rows = obs.where(F.col("value").isNotNull() & F.col("q_flag").isNull() & F.col("kind").isin("TMIN", "TMAX"))
+    month = F.to_date(F.concat(F.substring("obs_date", 1, 6), F.lit("01")), "yyyyMMdd")
+    agg = rows.groupBy("station_id", month.alias("month")).agg(
+        F.avg(F.when(F.col("kind") == "TMIN", F.col("value"))).alias("tmin"),
+        F.avg(F.when(F.col("kind") == "TMAX", F.col("value"))).alias("tmax"),
+        F.count(F.lit(1)).alias("n_readings"),
+    )
+    return agg.select(
+        "station_id",
+        "month",
+        tenths_c_to_f(F.col("tmin")).alias("mean_min_f"),
+        tenths_c_to_f(F.col("tmax")).alias("mean_max_f"),
+        "n_readings",
+    )
+
+
 def station_temperature_range(obs: DataFrame) -> DataFrame:
     """Per station, from readings that passed quality control: lowest TMIN, highest TMAX, spread, days."""
     rows = obs.where(F.col("value").isNotNull() & F.col("q_flag").isNull() & F.col("kind").isin("TMIN", "TMAX"))

@@ -57,6 +57,10 @@ def station_max_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.station_max_temp(read_table(spark, data_dir, "observations"))
 
 
+def station_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.station_monthly_means(read_table(spark, data_dir, "observations"))
+
+
 def station_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.station_temperature_range(read_table(spark, data_dir, "observations"))
 
@@ -125,3 +129,12 @@ FROM observations
 WHERE value IS NOT NULL AND (contains(kind, 'TMIN') OR contains(kind, 'TMAX'))
 GROUP BY station_id
 """
+STATION_MONTHLY_MEANS_SQL = """
+SELECT station_id, CAST(strptime(substr(obs_date, 1, 6) || '01', '%Y%m%d') AS DATE) AS month,
+       avg(value) FILTER (WHERE kind = 'TMIN') * 0.1 * 1.8 + 32 AS mean_min_f,
+       avg(value) FILTER (WHERE kind = 'TMAX') * 0.1 * 1.8 + 32 AS mean_max_f,
+       count(*) AS n_readings
+FROM observations
+WHERE value IS NOT NULL AND q_flag IS NULL AND kind IN ('TMIN', 'TMAX')
+GROUP BY 1, 2
+"""

@@ -41,6 +41,10 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.movie_rating_stats(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
+def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.genre_rating_summary(_ratings(spark, data_dir), _movies(spark, data_dir))
+
+
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.user_activity(_ratings(spark, data_dir))
 
@@ -170,6 +174,12 @@ SELECT user_id, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies, avg
        min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
 FROM v GROUP BY user_id
 """
+GENRE_RATING_SUMMARY_SQL = f"""
+WITH m AS (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM ratings WHERE {_VALID} GROUP BY movie_id),
+g AS (SELECT movie_id, unnest(genres) AS genre FROM movies)
+SELECT genre, sum(n) AS n_ratings, count(*) AS n_movies, sum(total) / sum(n) AS mean_rating
+FROM m JOIN g USING (movie_id) WHERE genre IS NOT NULL GROUP BY genre
+"""
 RATINGS_WITH_TITLES_SQL = """
 SELECT r.user_id, r.movie_id, r.rating, r.rated_at, m.title FROM ratings r LEFT JOIN movies m ON r.movie_id = m.movie_id
 """

@@ -32,6 +32,7 @@ CASES = [
     (ratings.user_rating_history, ratings.USER_RATING_HISTORY_SQL, False),
     (ratings.movie_rating_stats, ratings.MOVIE_RATING_STATS_SQL, False),
     (ratings.user_activity, ratings.USER_ACTIVITY_SQL, False),
+    (ratings.genre_rating_summary, ratings.GENRE_RATING_SUMMARY_SQL, False),
     (ratings.ratings_with_titles, ratings.RATINGS_WITH_TITLES_SQL, False),
     (ratings.co_rated_pairs, ratings.CO_RATED_PAIRS_SQL, False),
     (ratings.movie_similarities, ratings.MOVIE_SIMILARITIES_SQL, False),
@@ -51,6 +52,7 @@ CASES = [
     (people.station_min_temp, people.STATION_MIN_TEMP_SQL, False),
     (people.station_max_temp, people.STATION_MAX_TEMP_SQL, False),
     (people.station_temperature_range, people.STATION_TEMPERATURE_RANGE_SQL, False),
+    (people.station_monthly_means, people.STATION_MONTHLY_MEANS_SQL, False),
     (people.ingest_observations, people.INGEST_OBSERVATIONS_SQL, False),
     (text.word_count_raw, text.WORD_COUNT_RAW_SQL, False),
     (text.word_count_normalized, text.WORD_COUNT_NORMALIZED_SQL, False),
