@@ -47,11 +47,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class VersionedTable:
     """A keyed table maintained by merges, stored as committed snapshots."""
 
-    def __init__(self, spark: SparkSession, path: str, keys, schema=None):
+    def __init__(self, spark: SparkSession, path: str, keys):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.schema = schema
 
     def _snapshot(self, version: int) -> str:
         return f"{self.path}/v={version:010d}"
@@ -71,33 +70,28 @@ class VersionedTable:
         versions = self.committed_versions()
         return versions[-1] if versions else None
 
-    def read(self) -> DataFrame | None:
+    def read(self, empty_schema=None) -> DataFrame | None:
+        """The newest committed snapshot; before the first merge, an empty table of ``empty_schema`` (or None)."""
         version = self.latest_version()
         if version is None:
-            return None
+            return None if empty_schema is None else self.spark.createDataFrame([], empty_schema)
         return self.spark.read.parquet(self._snapshot(version))
 
-    def merge(self, updates: DataFrame, version: int, combine=None) -> None:
-        """Commit snapshot ``version`` = previous snapshot with ``updates`` applied.
+    def merge(self, updates: DataFrame, version: int) -> None:
+        """Commit snapshot ``version``: the previous snapshot with the rows of ``updates`` replacing same-key rows.
 
-        Rows of ``updates`` replace the rows with the same key.  ``combine``, when
-        given, is called as ``combine(previous_rows_of_touched_keys, updates)`` and
-        returns the rows to store for the touched keys instead.  Does nothing when
-        ``version`` is already committed.
+        Does nothing when ``version`` is already committed, so a replayed merge
+        cannot apply its rows twice.
         """
         committed = self.committed_versions()
         if version in committed:
             return
         previous = [v for v in committed if v < version]
+        snapshot = updates
         if previous:
             old = self.spark.read.parquet(self._snapshot(previous[-1]))
             keys = updates.select(*[F.col(k).alias(f"__key_{k}") for k in self.keys])
             # Keys may be null (a null group is a group of its own): match null-safely.
             same_key = reduce(lambda a, b: a & b, [old[k].eqNullSafe(keys[f"__key_{k}"]) for k in self.keys])
-            new_rows = updates
-            if combine is not None:
-                new_rows = combine(old.join(keys, same_key, "left_semi"), updates)
-            snapshot = old.join(keys, same_key, "left_anti").unionByName(new_rows)
-        else:
-            snapshot = updates if combine is None else combine(None, updates)
+            snapshot = old.join(keys, same_key, "left_anti").unionByName(updates)
         write_table(snapshot, self._snapshot(version))

@@ -75,7 +75,8 @@ def run_keyed_aggregate(aggregated: DataFrame, keys, out_dir: str, checkpoint: s
         table.merge(rows, batch_id + 1)
 
     _start(aggregated.writeStream.outputMode("update").foreachBatch(merge_batch), checkpoint, trigger)
-    return table.read()
+    empty = spark.createDataFrame([], aggregated.schema)
+    return table.read(empty_schema=(finalize(empty) if finalize else empty).schema)
 
 
 def _source(spark, data_dir, table, source_path, max_files_per_trigger):

@@ -86,3 +86,10 @@ def test_hourly_windows_are_aligned_and_bounded(spark, odd, tmp_path):
     total = read_table(spark, odd, "ratings").where(F.col("movie_id").isNotNull()).count()
     assert 0 < got.agg(F.sum("n")).first()[0] <= total
     assert got.groupBy("window_start", "movie_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_empty_stream_gives_empty_table(spark, odd, tmp_path):
+    empty = tmp_path / "empty"
+    read_table(spark, odd, "purchases").limit(0).write.parquet(str(empty))
+    got = jobs.streaming_customer_spend(spark, odd, source_path=str(empty), **_run_args(spark, "empty"))
+    assert got.columns == ["customer_id", "total"] and got.count() == 0
