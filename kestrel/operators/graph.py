@@ -82,11 +82,14 @@ def bfs_levels(edges: DataFrame, source: int, max_depth: int = 10, stop_at=None)
             .select("vertex_id", F.lit(depth).alias("distance"))
             .checkpoint(eager=True)
         )
-        if nxt.isEmpty():
+        # One small job over the checkpointed level: is it empty, does it hold the target?
+        target_hit = F.lit(0) if stop_at is None else (F.col("vertex_id") == F.lit(stop_at)).cast("int")
+        size, hit = nxt.agg(F.count(F.lit(1)), F.coalesce(F.max(target_hit), F.lit(0))).first()
+        if size == 0:
             break
         levels.append(nxt)
         frontier = nxt.select("vertex_id")
-        if stop_at is not None and not nxt.where(F.col("vertex_id") == F.lit(stop_at)).isEmpty():
+        if hit:
             reached_at = depth
             break
     visited = levels[0]
