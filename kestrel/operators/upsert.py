@@ -2,13 +2,16 @@
 
 Storage under the table folder:
   versions/merge=<id>/  distinct valid rating rows first seen in merge <id>
-  latest/               one row per (user_id, movie_id), derived from versions
-
-A merge adds only rows not already stored (an anti-join on whole rows), so
-merging the same input again, in any order or batching, adds nothing; the
-latest table is then rebuilt from the stored versions: the version with the
-greatest ``rated_at`` wins (the larger rating on a tie), so a late row never
-replaces a newer one, and ``n_versions`` counts the stored versions.
+  latest/v=<n>/         snapshots of one row per (user_id, movie_id)
+
+A merge stores only rows not already stored (an anti-join on whole rows), so
+merging the same input again, in any order or batching, adds nothing.  It then
+re-aggregates only the (user_id, movie_id) keys that gained a version and
+replaces those rows in a new snapshot of the latest table: the version with
+the greatest ``rated_at`` wins (the larger rating on a tie), so a late row
+never replaces a newer one, and ``n_versions`` counts the stored versions.
+Replaying a merge after a stop recomputes the same rows and leaves the same
+table.
 """
 
 from __future__ import annotations
@@ -19,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.summaries import valid_ratings
-from kestrel.sources.sinks import path_exists, write_table
+from kestrel.sources.sinks import VersionedTable, path_exists, write_table
 
 VERSION_COLS = ["user_id", "movie_id", "rating", "rated_at"]
+LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at timestamp, n_versions bigint"
 
 
 def latest_per_pair(versions: DataFrame) -> DataFrame:
@@ -43,24 +47,24 @@ class LatestRatings:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.latest = VersionedTable(spark, f"{self.path}/latest", ["user_id", "movie_id"])
 
     @property
     def versions_path(self) -> str:
         return f"{self.path}/versions"
 
-    @property
-    def latest_path(self) -> str:
-        return f"{self.path}/latest"
-
     def merge(self, ratings: DataFrame, merge_id: int | None = None) -> None:
         merge_id = int(time.time() * 1000) if merge_id is None else int(merge_id)
         incoming = rating_versions(ratings)
         if path_exists(self.spark, self.versions_path):
             stored = self.spark.read.parquet(self.versions_path).where(F.col("merge") != F.lit(merge_id)).select(*VERSION_COLS)
             incoming = incoming.join(stored, VERSION_COLS, "left_anti")
-        write_table(incoming, f"{self.versions_path}/merge={merge_id}")
+        batch_path = f"{self.versions_path}/merge={merge_id}"
+        write_table(incoming, batch_path)
+        touched = self.spark.read.parquet(batch_path).select("user_id", "movie_id").distinct()
         versions = self.spark.read.parquet(self.versions_path).select(*VERSION_COLS)
-        write_table(latest_per_pair(versions), self.latest_path)
+        updates = latest_per_pair(versions.join(touched, ["user_id", "movie_id"], "left_semi"))
+        self.latest.merge(updates, (self.latest.latest_version() or 0) + 1)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.latest_path)
+        return self.latest.read(empty_schema=LATEST_SCHEMA)

@@ -238,3 +238,17 @@ def test_quarantine_reasons(spark):
     assert got[0] == ("S", dt.date(2020, 1, 1), "TMAX", 100, pytest.approx(50.0), True)
     assert got[1] == ("S", dt.date(2020, 1, 2), "PRCP", 7, None, False)
     assert [r.reason for r in rejected.collect()] == ["missing value"]
+
+
+def test_upsert_replay_of_same_merge(spark, odd):
+    raw = read_table(spark, odd, "ratings")
+    halves = raw.randomSplit([0.5, 0.5], seed=5)
+    table = LatestRatings(spark, run_dir(spark, "test_upsert_replay"))
+    table.merge(halves[0], 10)
+    table.merge(halves[1], 11)
+    expected = table.read().collect()
+    table.merge(halves[1], 11)
+    assert_same_rows(table.read().collect(), expected)
+    whole = LatestRatings(spark, run_dir(spark, "test_upsert_whole2"))
+    whole.merge(raw, 1)
+    assert_same_rows(whole.read().collect(), expected)
