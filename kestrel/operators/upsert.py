@@ -1,8 +1,8 @@
 """A table of each user's latest valid rating per movie, maintained by merges.
 
 Storage under the table folder:
-  versions/merge=<id>/  distinct valid rating rows first seen in merge <id>
-  latest/v=<n>/         snapshots of one row per (user_id, movie_id)
+  versions/m<id>-<tag>/  distinct valid rating rows first seen in merge <id>
+  latest/v<n>-<tag>/     snapshots of one row per (user_id, movie_id)
 
 A merge stores only rows not already stored (an anti-join on whole rows), so
 merging the same input again, in any order or batching, adds nothing.  It then
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators.summaries import valid_ratings
-from kestrel.sources.sinks import VersionedTable, path_exists, write_table
+from kestrel.sources.sinks import VersionedTable, committed_snapshots, publish
 
 VERSION_COLS = ["user_id", "movie_id", "rating", "rated_at"]
 LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating int, rated_at timestamp, n_versions bigint"
@@ -53,17 +53,23 @@ class LatestRatings:
     def versions_path(self) -> str:
         return f"{self.path}/versions"
 
+    def _stored(self, exclude: int | None = None) -> DataFrame | None:
+        folders = [f for number, f in committed_snapshots(self.spark, self.versions_path, "m") if number != exclude]
+        return self.spark.read.parquet(*folders).select(*VERSION_COLS) if folders else None
+
     def merge(self, ratings: DataFrame, merge_id: int | None = None) -> None:
         merge_id = int(time.time() * 1000) if merge_id is None else int(merge_id)
-        incoming = rating_versions(ratings)
-        if path_exists(self.spark, self.versions_path):
-            stored = self.spark.read.parquet(self.versions_path).where(F.col("merge") != F.lit(merge_id)).select(*VERSION_COLS)
-            incoming = incoming.join(stored, VERSION_COLS, "left_anti")
-        batch_path = f"{self.versions_path}/merge={merge_id}"
-        write_table(incoming, batch_path)
-        touched = self.spark.read.parquet(batch_path).select("user_id", "movie_id").distinct()
-        versions = self.spark.read.parquet(self.versions_path).select(*VERSION_COLS)
-        updates = latest_per_pair(versions.join(touched, ["user_id", "movie_id"], "left_semi"))
+        done = [f for number, f in committed_snapshots(self.spark, self.versions_path, "m") if number == merge_id]
+        if done:
+            batch_folder = done[0]
+        else:
+            incoming = rating_versions(ratings)
+            stored = self._stored(exclude=merge_id)
+            if stored is not None:
+                incoming = incoming.join(stored, VERSION_COLS, "left_anti")
+            batch_folder = publish(incoming, self.versions_path, number=merge_id, prefix="m")
+        touched = self.spark.read.parquet(batch_folder).select("user_id", "movie_id").distinct()
+        updates = latest_per_pair(self._stored().join(touched, ["user_id", "movie_id"], "left_semi"))
         self.latest.merge(updates, (self.latest.latest_version() or 0) + 1)
 
     def read(self) -> DataFrame:

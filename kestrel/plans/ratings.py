@@ -78,13 +78,14 @@ def similarity_export(
 ) -> DataFrame:
     """Scores all co-rated pairs, saves them ordered by pair, and reports one movie's best matches.
 
-    The saved folder is replaced as a whole, so a rerun after a stop leaves
-    exactly one row per pair.  The report reads the saved pairs back instead of
-    recomputing them.
+    Each run publishes a new snapshot of the pair table at ``out_dir``; a run
+    that stops half way leaves an uncommitted folder that readers skip, so the
+    table always holds exactly one row per pair.  The report reads the saved
+    pairs back instead of recomputing them.
     """
     out = out_dir or run_dir(spark, "similarity_export")
-    similarity.write_similarities(similarity.item_similarity(_ratings(spark, data_dir)), out)
-    saved = spark.read.parquet(out)
+    folder = similarity.write_similarities(similarity.item_similarity(_ratings(spark, data_dir)), out)
+    saved = spark.read.parquet(folder)
     return similarity.best_matches(saved, _movies(spark, data_dir), movie_id, min_score, min_strength, k)
 
 

@@ -1,37 +1,27 @@
-"""Writing tables.
-
-``write_table`` replaces a folder as a whole: Spark stages files and commits them
-at the end of the job, so a rerun after a stop leaves exactly one copy.
-
-``VersionedTable`` is a keyed table kept as numbered snapshots
-``<path>/v=<n>``.  Each merge writes snapshot n from snapshot n-1 plus the
-changed rows; a snapshot that was committed is never rewritten, so replaying
-merge n (after a restart) is a no-op.  Readers take the newest committed
-snapshot.
+"""Writing tables without ever deleting data.
+
+A table folder holds snapshot folders ``v<number>-<tag>``.  Each write goes to a
+new snapshot folder and becomes visible when Spark's job commit leaves its
+``_SUCCESS`` marker; readers take the committed snapshot with the greatest
+number.  A write that stops half way leaves an uncommitted folder that no
+reader sees, and a rerun publishes a new snapshot with the same rows, so the
+table reads the same.  Nothing is removed: pruning old snapshots is left to
+whoever owns the storage.
+
+``VersionedTable`` is a keyed table kept this way: snapshot n is snapshot n-1
+with the changed rows replaced, and a merge whose number is already committed
+(a replay after a restart) writes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-
-
-def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table, lineage cut."""
-    write_table(df, path)
-    return spark.read.parquet(path)
-
-
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -44,6 +34,64 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _snapshots(spark: SparkSession, path: str, prefix: str = "v", committed_only: bool = True) -> list[tuple[int, str]]:
+    """``(number, folder)`` of the snapshot folders under ``path``, ascending."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        number = name[len(prefix) :].split("-", 1)[0]
+        if not (status.isDirectory() and name.startswith(prefix) and number.isdigit()):
+            continue
+        if committed_only and not fs.exists(status.getPath().suffix("/_SUCCESS")):
+            continue
+        found.append((int(number), f"{path.rstrip('/')}/{name}"))
+    return sorted(found)
+
+
+def committed_snapshots(spark: SparkSession, path: str, prefix: str = "v") -> list[tuple[int, str]]:
+    return _snapshots(spark, path, prefix)
+
+
+def publish(df: DataFrame, path: str, fmt: str = "parquet", number: int | None = None, prefix: str = "v") -> str:
+    """Writes ``df`` as a new snapshot of the table at ``path`` and returns its folder.
+
+    ``number`` defaults to one above every snapshot folder present, committed or not.
+    """
+    spark = df.sparkSession
+    if number is None:
+        existing = _snapshots(spark, path, prefix, committed_only=False)
+        number = existing[-1][0] + 1 if existing else 1
+    folder = f"{path.rstrip('/')}/{prefix}{number:010d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").format(fmt).save(folder)
+    return folder
+
+
+def latest_snapshot(spark: SparkSession, path: str, prefix: str = "v") -> str | None:
+    snapshots = _snapshots(spark, path, prefix)
+    return snapshots[-1][1] if snapshots else None
+
+
+def read_latest(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The newest committed snapshot of the table at ``path``."""
+    folder = latest_snapshot(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no committed snapshot under {path}")
+    return spark.read.format(fmt).load(folder)
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Publishes ``df`` as the new content of the table at ``path``; returns the snapshot folder."""
+    return publish(df, path, fmt)
+
+
+def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Publishes ``df`` at ``path`` and returns the written snapshot, lineage cut."""
+    return spark.read.parquet(publish(df, path))
+
+
 class VersionedTable:
     """A keyed table maintained by merges, stored as committed snapshots."""
 
@@ -52,19 +100,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def _snapshot(self, version: int) -> str:
-        return f"{self.path}/v={version:010d}"
-
     def committed_versions(self) -> list[int]:
-        fs, hpath, _ = _fs_and_path(self.spark, self.path)
-        if not fs.exists(hpath):
-            return []
-        versions = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                versions.append(int(name[2:]))
-        return sorted(versions)
+        return [number for number, _ in _snapshots(self.spark, self.path)]
 
     def latest_version(self):
         versions = self.committed_versions()
@@ -72,10 +109,10 @@ class VersionedTable:
 
     def read(self, empty_schema=None) -> DataFrame | None:
         """The newest committed snapshot; before the first merge, an empty table of ``empty_schema`` (or None)."""
-        version = self.latest_version()
-        if version is None:
+        folder = latest_snapshot(self.spark, self.path)
+        if folder is None:
             return None if empty_schema is None else self.spark.createDataFrame([], empty_schema)
-        return self.spark.read.parquet(self._snapshot(version))
+        return self.spark.read.parquet(folder)
 
     def merge(self, updates: DataFrame, version: int) -> None:
         """Commit snapshot ``version``: the previous snapshot with the rows of ``updates`` replacing same-key rows.
@@ -83,15 +120,15 @@ class VersionedTable:
         Does nothing when ``version`` is already committed, so a replayed merge
         cannot apply its rows twice.
         """
-        committed = self.committed_versions()
-        if version in committed:
+        snapshots = _snapshots(self.spark, self.path)
+        if any(number == version for number, _ in snapshots):
             return
-        previous = [v for v in committed if v < version]
+        previous = [folder for number, folder in snapshots if number < version]
         snapshot = updates
         if previous:
-            old = self.spark.read.parquet(self._snapshot(previous[-1]))
+            old = self.spark.read.parquet(previous[-1])
             keys = updates.select(*[F.col(k).alias(f"__key_{k}") for k in self.keys])
             # Keys may be null (a null group is a group of its own): match null-safely.
             same_key = reduce(lambda a, b: a & b, [old[k].eqNullSafe(keys[f"__key_{k}"]) for k in self.keys])
             snapshot = old.join(keys, same_key, "left_anti").unionByName(updates)
-        write_table(snapshot, self._snapshot(version))
+        publish(snapshot, self.path, number=version)

@@ -167,11 +167,10 @@ def test_domestic_requires_same_nation(spark):
 
 def test_similarity_writer_orders_pairs(spark, tmp_path):
     sims = spark.createDataFrame([(3, 4, 0.5, 2), (1, 9, 1.0, 1), (1, 2, 0.9, 3)], "movie_a bigint, movie_b bigint, score double, strength bigint")
-    similarity.write_similarities(sims, str(tmp_path / "p"))
-    back = spark.read.parquet(str(tmp_path / "p")).collect()
+    back = spark.read.parquet(similarity.write_similarities(sims, str(tmp_path / "p"))).collect()
     assert sorted((r.movie_a, r.movie_b) for r in back) == [(1, 2), (1, 9), (3, 4)]
-    similarity.write_similarities(sims, str(tmp_path / "t"), fmt="text")
-    assert sorted(r.value for r in spark.read.text(str(tmp_path / "t")).collect()) == ["1 2 0.9 3", "1 9 1.0 1", "3 4 0.5 2"]
+    folder = similarity.write_similarities(sims, str(tmp_path / "t"), fmt="text")
+    assert sorted(r.value for r in spark.read.text(folder).collect()) == ["1 2 0.9 3", "1 9 1.0 1", "3 4 0.5 2"]
 
 
 def test_clean_ascii_and_fahrenheit(spark):

@@ -13,6 +13,7 @@ from kestrel.operators import warehouse as domestic
 from kestrel.operators.upsert import LatestRatings
 from kestrel.plans import learning, people, ratings, text, warehouse
 from kestrel.session import run_dir
+from kestrel.sources.sinks import committed_snapshots, read_latest
 from kestrel.sources.tables import read_table
 
 from .conftest import assert_same_rows, duck_rows
@@ -146,13 +147,15 @@ def test_als_all_users_laws(spark, sf001):
 def test_ingest_accounts_for_every_row_and_reruns(spark, odd):
     out = run_dir(spark, "test_ingest")
     first = ratings.ingest_ratings(spark, odd, out_dir=out).collect()
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = read_latest(spark, f"{out}/quarantine")
     raw = read_table(spark, odd, "ratings")
     valid_rows = summaries.valid_ratings(raw).count()
     assert quarantine.count() + valid_rows == raw.count()
     assert quarantine.where(F.col("reason").isNull()).count() == 0
     again = ratings.ingest_ratings(spark, odd, out_dir=out).collect()
     assert_same_rows(first, again)
+    assert_same_rows(read_latest(spark, f"{out}/clean").collect(), first)
+    assert len(committed_snapshots(spark, f"{out}/clean")) == 2
 
 
 def test_upsert_is_idempotent_and_order_free(spark, odd):
@@ -252,3 +255,17 @@ def test_upsert_replay_of_same_merge(spark, odd):
     whole = LatestRatings(spark, run_dir(spark, "test_upsert_whole2"))
     whole.merge(raw, 1)
     assert_same_rows(whole.read().collect(), expected)
+
+
+def test_publish_never_deletes_and_skips_uncommitted(spark, tmp_path):
+    from kestrel.sources.sinks import publish
+
+    table = str(tmp_path / "t")
+    first = publish(spark.range(3), table)
+    # A folder left by a write that stopped before committing: no _SUCCESS marker.
+    (tmp_path / "t" / "v0000000009-stopped").mkdir()
+    (tmp_path / "t" / "v0000000009-stopped" / "part-0.parquet").write_bytes(b"not a table")
+    second = publish(spark.range(5), table)
+    assert second > first and "v0000000010-" in second
+    assert read_latest(spark, table).count() == 5
+    assert spark.read.parquet(first).count() == 3
