@@ -38,6 +38,19 @@ def most_connected(adjacency: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
+def least_connected(adjacency: DataFrame, names: DataFrame) -> DataFrame:
+    """Every vertex whose degree equals the smallest degree in the graph, with its name.
+
+    The smallest degree is a one-row aggregate, so joining it back is a
+    broadcast of exactly one row; no sort or single-task step is needed however
+    many vertices share it.
+    """
+    degrees = vertex_degree(adjacency)
+    smallest = degrees.agg(F.min("degree").alias("min_degree"))
+    lowest = degrees.join(F.broadcast(smallest), F.col("degree") == F.col("min_degree")).select("vertex_id", "degree")
+    return lowest.join(names.select("vertex_id", "name"), "vertex_id", "left").select("vertex_id", "name", "degree")
+
+
 def lookup_vertex(names: DataFrame, vertex_id: int) -> DataFrame:
     return names.where(F.col("vertex_id") == F.lit(vertex_id)).select("vertex_id", "name")
 

@@ -8,10 +8,11 @@ Titles are attached after aggregation, joining one row per id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.measures import exact_sum, tenths_c_to_f, valid_rating
+from kestrel.operators.joins import broadcast_if_small
 
 
 # ---------------------------------------------------------------- ratings
@@ -115,6 +116,38 @@ def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def movie_genres(movies: DataFrame) -> DataFrame:
+    """``(movie_id, genre)``: one row per distinct non-null genre of each catalogued movie."""
+    return movies.select("movie_id", F.explode(F.array_distinct("genres")).alias("genre")).where(F.col("genre").isNotNull())
+
+
+def user_top_genres(ratings: DataFrame, movies: DataFrame, k: int = 3) -> DataFrame:
+    """Each user's ``k`` most-rated genres, ranked 1..k.
+
+    A valid rating row counts once in every genre of its movie; a tie in count
+    goes to the genre that sorts first.  Users whose rated movies carry no
+    genre are absent.
+
+    The genre list is one row per (movie, genre), so it is broadcast after a
+    count proves it small and the ratings are never shuffled for the join (a
+    very popular movie cannot make a skewed join partition).  Counting per
+    (user, genre) runs partially inside each task, so even the heaviest user
+    leaves each task as at most one row per genre, and the ranking window sees
+    at most one row per genre for each user.
+    """
+    genres = broadcast_if_small(movie_genres(movies))
+    per_genre = (
+        valid_ratings(ratings)
+        .select("user_id", "movie_id")
+        .join(genres, "movie_id")
+        .groupBy("user_id", "genre")
+        .agg(F.count(F.lit(1)).alias("n_ratings"))
+    )
+    order = Window.partitionBy("user_id").orderBy(F.desc("n_ratings"), F.asc("genre"))
+    ranked = per_genre.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "genre", "n_ratings")
+
+
 # ---------------------------------------------------------------- people
 def filter_age_range(people: DataFrame, lo: int = 13, hi: int = 19) -> DataFrame:
     return people.where(F.col("age").between(lo, hi))

@@ -45,6 +45,10 @@ def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.genre_rating_summary(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
+def user_top_genres(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return summaries.user_top_genres(_ratings(spark, data_dir), _movies(spark, data_dir), k)
+
+
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.user_activity(_ratings(spark, data_dir))
 
@@ -181,6 +185,13 @@ g AS (SELECT movie_id, unnest(genres) AS genre FROM movies)
 SELECT genre, sum(n) AS n_ratings, count(*) AS n_movies, sum(total) / sum(n) AS mean_rating
 FROM m JOIN g USING (movie_id) WHERE genre IS NOT NULL GROUP BY genre
 """
+USER_TOP_GENRES_SQL = f"""
+WITH g AS (SELECT DISTINCT movie_id, genre FROM (SELECT movie_id, unnest(genres) AS genre FROM movies) WHERE genre IS NOT NULL),
+v AS (SELECT user_id, movie_id FROM ratings WHERE {_VALID}),
+c AS (SELECT v.user_id, g.genre, count(*) AS n_ratings FROM v JOIN g ON v.movie_id = g.movie_id GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n_ratings DESC, genre) AS rank FROM c)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, genre, n_ratings FROM ranked WHERE rank <= 3
+"""
 RATINGS_WITH_TITLES_SQL = """
 SELECT r.user_id, r.movie_id, r.rating, r.rated_at, m.title FROM ratings r LEFT JOIN movies m ON r.movie_id = m.movie_id
 """

@@ -32,6 +32,12 @@ def test_most_connected_prefers_larger_id(spark):
     assert [tuple(r) for r in graph.most_connected(links, names).collect()] == [(2, "TWO", 2)]
 
 
+def test_least_connected_keeps_every_tie_and_bare_lines(spark):
+    links = _links(spark, [(1, [2, 3]), (2, [1]), (3, [1]), (4, []), (5, [])])
+    names = spark.createDataFrame([(4, "FOUR")], "vertex_id bigint, name string")
+    assert_same_rows(graph.least_connected(links, names).collect(), [(4, "FOUR", 0), (5, None, 0)])
+
+
 def _edges(spark, pairs):
     return graph.edge_table(_links(spark, [(s, [d]) for s, d in pairs]))
 
@@ -178,3 +184,29 @@ def test_clean_ascii_and_fahrenheit(spark):
     assert sorted(r.w for r in words.clean_ascii(df, "w").collect()) == ["caf", "ok"]
     obs = spark.createDataFrame([(-148,)], "value int")
     assert summaries.with_fahrenheit(obs).first().temp_f == pytest.approx(5.36)
+
+
+def test_user_top_genres_ties_repeats_and_uncatalogued(spark):
+    movies = spark.createDataFrame(
+        [(1, "A", ["Drama", "Comedy", "Drama"]), (2, "B", ["Comedy"]), (3, "C", []), (4, "D", ["War", None])],
+        "movie_id bigint, title string, genres array<string>",
+    )
+    ratings = spark.createDataFrame(
+        [
+            (7, 1, 4.0, T0),
+            (7, 1, 4.0, T0),  # a repeated row counts twice
+            (7, 2, 3.0, T0),
+            (7, 3, 5.0, T0),  # no genres
+            (7, 4, 2.0, T0),
+            (7, 9, 5.0, T0),  # not in the catalogue
+            (7, 4, 7.0, T0),  # invalid rating
+            (8, 3, 1.0, T0),
+        ],
+        RATINGS,
+    )
+    rows = summaries.user_top_genres(ratings, movies, k=3).collect()
+    # Comedy 3, Drama 2, War 1; user 8 rated only a movie without genres.
+    assert [tuple(r) for r in sorted(rows)] == [(7, 1, "Comedy", 3), (7, 2, "Drama", 2), (7, 3, "War", 1)]
+    # Without movie 2, Comedy and Drama tie at 2: the name that sorts first wins.
+    tied = summaries.user_top_genres(ratings.where(F.col("movie_id") != 2), movies, k=1).collect()
+    assert [tuple(r) for r in tied] == [(7, 1, "Comedy", 2)]

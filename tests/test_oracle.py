@@ -33,6 +33,7 @@ CASES = [
     (ratings.movie_rating_stats, ratings.MOVIE_RATING_STATS_SQL, False),
     (ratings.user_activity, ratings.USER_ACTIVITY_SQL, False),
     (ratings.genre_rating_summary, ratings.GENRE_RATING_SUMMARY_SQL, False),
+    (ratings.user_top_genres, ratings.USER_TOP_GENRES_SQL, False),
     (ratings.ratings_with_titles, ratings.RATINGS_WITH_TITLES_SQL, False),
     (ratings.co_rated_pairs, ratings.CO_RATED_PAIRS_SQL, False),
     (ratings.movie_similarities, ratings.MOVIE_SIMILARITIES_SQL, False),
@@ -61,6 +62,7 @@ CASES = [
     (text.top_words, text.TOP_WORDS_SQL, True),
     (graph.hero_degrees, graph.HERO_DEGREES_SQL, False),
     (graph.most_popular_hero, graph.MOST_POPULAR_HERO_SQL, False),
+    (graph.least_popular_heroes, graph.LEAST_POPULAR_HEROES_SQL, False),
     (graph.hero_name_lookup, graph.HERO_NAME_LOOKUP_SQL, False),
     (graph.hero_distances, graph.HERO_DISTANCES_SQL, False),
     (graph.degrees_of_separation, graph.DEGREES_OF_SEPARATION_SQL, False),
