@@ -32,6 +32,8 @@ RELATIONAL = [
     text.top_words,
     graph.hero_degrees,
     graph.most_popular_hero,
+    graph.least_popular_heroes,
+    ratings.user_top_genres,
 ]
 
 
@@ -59,6 +61,12 @@ def test_top_k_per_movie_limits_inside_tasks(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
+def test_top_genres_broadcasts_genres_and_limits_inside_tasks(spark, sf001):
+    plan = ratings.user_top_genres(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "WindowGroupLimit" in plan
+
+
 def test_kind_filter_pushed(spark, sf001):
     plan = _plan(people.station_min_temp(spark, sf001))
     assert "StringContains(kind,TMIN)" in plan
@@ -101,3 +109,23 @@ def test_heavy_rater_is_split_across_tasks(spark, skew_settings):
     sims = similarity.item_similarity(rows)
     sims.collect()
     assert "SortMergeJoin(skew=true)" in sims._jdf.queryExecution().executedPlan().toString()
+
+
+def test_popular_movie_is_split_when_titles_are_attached(spark, skew_settings):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from kestrel.operators import summaries
+
+    # Made-up ratings in which movie 7 holds a third of all rows.
+    rows = spark.range(30000).select(
+        (F.col("id") % 4000).alias("user_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 900 + 8).alias("movie_id"),
+        (F.col("id") % 5 + 1).cast("double").alias("rating"),
+        F.lit(dt.datetime(2020, 1, 1)).alias("rated_at"),
+    )
+    movies = spark.range(1000).select(F.col("id").alias("movie_id"), F.concat(F.lit("title "), F.col("id")).alias("title"))
+    out = summaries.ratings_with_titles(rows, movies)
+    assert len(out.collect()) == 30000
+    assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
