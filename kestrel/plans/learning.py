@@ -16,6 +16,7 @@ def _points(spark, data_dir):
 
 
 def labeled_points_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Every valid point tagged 'train' or 'test' by a seeded hash of its id."""
     return learning.train_test_split(_points(spark, data_dir), seed=seed).select("point_id", "label", "x", "split")
 
 
@@ -37,6 +38,7 @@ def linear_regression_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_labeled_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes complete points to ``clean`` and incomplete ones, with a reason, to ``quarantine``."""
     out = out_dir or run_dir(spark, "ingest_labeled_points")
     clean, rejected = ingest.ingest_labeled_points(_points(spark, data_dir))
     write_table(rejected, f"{out}/quarantine")

@@ -18,14 +18,17 @@ def teen_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def people_count_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head count per age of the roster, youngest first."""
     return summaries.count_by_age(read_table(spark, data_dir, "people"))
 
 
 def friends_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean number of friends per age."""
     return summaries.avg_friends_by_age(read_table(spark, data_dir, "people"))
 
 
 def ingest_people(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes valid, de-duplicated people to ``clean`` and rejected rows with a reason to ``quarantine``."""
     out = out_dir or run_dir(spark, "ingest_people")
     clean, rejected = ingest.ingest_people(read_table(spark, data_dir, "people"))
     write_table(rejected, f"{out}/quarantine")
@@ -34,14 +37,17 @@ def ingest_people(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 # ---------------------------------------------------------------- purchases
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact total spent per customer."""
     return summaries.customer_spend(read_table(spark, data_dir, "purchases"))
 
 
 def customer_spend_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total spent per customer, every customer listed from lowest to highest total."""
     return summaries.customer_spend_sorted(read_table(spark, data_dir, "purchases"))
 
 
 def ingest_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes distinct purchase lines with an amount to ``clean`` and the rest to ``quarantine``."""
     out = out_dir or run_dir(spark, "ingest_purchases")
     clean, rejected = ingest.ingest_purchases(read_table(spark, data_dir, "purchases"))
     write_table(rejected, f"{out}/quarantine")
@@ -50,26 +56,32 @@ def ingest_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 # ---------------------------------------------------------------- weather
 def station_min_temp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest minimum-temperature reading per station, in Fahrenheit."""
     return summaries.station_min_temp(read_table(spark, data_dir, "observations"))
 
 
 def station_max_temp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest maximum-temperature reading per station, in Fahrenheit."""
     return summaries.station_max_temp(read_table(spark, data_dir, "observations"))
 
 
 def station_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean TMIN and TMAX per station and calendar month, in Fahrenheit, from quality-controlled readings."""
     return summaries.station_monthly_means(read_table(spark, data_dir, "observations"))
 
 
 def station_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, from quality-controlled readings: lowest TMIN, highest TMAX, spread and days."""
     return summaries.station_temperature_range(read_table(spark, data_dir, "observations"))
 
 
 def approx_station_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile of daily TMAX per station, in Fahrenheit."""
     return sketches.approx_station_percentiles(read_table(spark, data_dir, "observations"))
 
 
 def ingest_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes typed readings with Fahrenheit values and a quality flag to ``clean``; rows without a value to ``quarantine``."""
     out = out_dir or run_dir(spark, "ingest_observations")
     clean, rejected = ingest.ingest_observations(read_table(spark, data_dir, "observations"))
     write_table(rejected, f"{out}/quarantine")

@@ -22,52 +22,64 @@ def _movies(spark, data_dir):
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows per rating value, as stored."""
     return summaries.rating_histogram(_ratings(spark, data_dir))
 
 
 def movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated movie with its title and row count, least rated first."""
     return summaries.movie_popularity(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
 def top_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most-rated movies with titles."""
     return summaries.top_movies(_ratings(spark, data_dir), _movies(spark, data_dir), k)
 
 
 def user_rating_history(spark: SparkSession, data_dir: str, user_id: int = 42) -> DataFrame:
+    """Everything one user rated, with titles."""
     return summaries.user_rating_history(_ratings(spark, data_dir), _movies(spark, data_dir), user_id)
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: distinct valid ratings, distinct raters and mean rating, with title."""
     return summaries.movie_rating_stats(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
 def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: valid rating rows, rated movies and mean rating."""
     return summaries.genre_rating_summary(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
 def user_top_genres(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each user's ``k`` most-rated genres, ranked."""
     return summaries.user_top_genres(_ratings(spark, data_dir), _movies(spark, data_dir), k)
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: distinct valid ratings, distinct movies, mean rating, first and last rating time."""
     return summaries.user_activity(_ratings(spark, data_dir))
 
 
 def ratings_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating row with the title of its movie."""
     return summaries.ratings_with_titles(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
 def co_rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of movies rated by the same user, with both ratings."""
     return similarity.co_rated_pairs(_ratings(spark, data_dir))
 
 
 def movie_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine similarity and strength of every co-rated movie pair."""
     return similarity.item_similarity(_ratings(spark, data_dir))
 
 
 def similar_movies(
     spark: SparkSession, data_dir: str, movie_id: int = 50, min_score: float = 0.97, min_strength: int = 50, k: int = 10
 ) -> DataFrame:
+    """The ``k`` movies most similar to ``movie_id`` above both thresholds, with titles."""
     return similarity.similar_items(_ratings(spark, data_dir), _movies(spark, data_dir), movie_id, min_score, min_strength, k)
 
 
@@ -94,19 +106,23 @@ def similarity_export(
 
 
 def movie_neighbors_top10(spark: SparkSession, data_dir: str, min_score: float = 0.97, min_strength: int = 50, k: int = 10) -> DataFrame:
+    """For every movie, its ``k`` most similar movies above both thresholds."""
     sims = similarity.item_similarity(_ratings(spark, data_dir))
     return similarity.neighbours_top_k(sims, min_score, min_strength, k)
 
 
 def approx_movie_similarities(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:
+    """Movie-pair similarity with very active users thinned to about ``cap`` ratings each."""
     return similarity.capped_item_similarity(_ratings(spark, data_dir), cap)
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: valid rows and an estimate of distinct raters."""
     return sketches.approx_distinct_raters(_ratings(spark, data_dir))
 
 
 def approx_rating_median_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie: valid rows and an approximate median rating."""
     return sketches.approx_rating_median(_ratings(spark, data_dir))
 
 
@@ -119,6 +135,7 @@ def ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def ingest_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the catalogue as a titles table with ASCII-only, trimmed titles."""
     out = out_dir or run_dir(spark, "ingest_movies")
     return write_and_read(spark, ingest.ingest_movies(_movies(spark, data_dir)), f"{out}/titles")
 

@@ -13,26 +13,32 @@ def _lines(spark, data_dir):
 
 
 def word_count_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of white-space separated tokens of all lines, case and punctuation kept."""
     return words.word_count_raw(_lines(spark, data_dir))
 
 
 def word_count_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of lower-cased words of all lines, split on non-word characters."""
     return words.word_count_normalized(_lines(spark, data_dir))
 
 
 def word_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised word counts from rarest to most frequent."""
     return words.word_count_sorted(_lines(spark, data_dir))
 
 
 def word_count_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised word counts per book, Unicode letters kept."""
     return words.word_count_per_book(_lines(spark, data_dir))
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent normalised words."""
     return words.top_words(_lines(spark, data_dir), k)
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Approximate most frequent words from a one-pass, bounded-memory summary."""
     return sketches.approx_top_words(_lines(spark, data_dir), k)
 
 

@@ -16,26 +16,32 @@ def _tables(spark, data_dir, names=DOMESTIC_TABLES):
 
 
 def nation_revenue(spark: SparkSession, data_dir: str, region="ASIA", start="1996-01-01", months=12) -> DataFrame:
+    """Domestic-sales revenue per nation of ``region`` over the period, largest first."""
     return warehouse.nation_revenue(_tables(spark, data_dir), region, start, months)
 
 
 def nation_max_discount(spark: SparkSession, data_dir: str, region="ASIA", start="1996-01-01", months=12) -> DataFrame:
+    """Largest discount rate of domestic sales per nation of ``region`` over the period."""
     return warehouse.nation_max_discount(_tables(spark, data_dir), region, start, months)
 
 
 def nation_discounts(spark: SparkSession, data_dir: str, region="ASIA", start="1996-01-01", months=12) -> DataFrame:
+    """Total discount given on domestic sales per nation of ``region`` over the period."""
     return warehouse.nation_discounts(_tables(spark, data_dir), region, start, months)
 
 
 def nation_price_range(spark: SparkSession, data_dir: str, region="ASIA", start="1996-01-01", months=12) -> DataFrame:
+    """Lowest and highest line price of domestic sales per nation of ``region`` over the period."""
     return warehouse.nation_price_range(_tables(spark, data_dir), region, start, months)
 
 
 def regional_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All domestic-sales measures per region, nation and year, plus open-ended totals, in one job."""
     return warehouse.regional_report(_tables(spark, data_dir))
 
 
 def domestic_sales_detail(spark: SparkSession, data_dir: str, region="ASIA") -> DataFrame:
+    """Every domestic sales line of ``region`` with its nation, price and discount."""
     return warehouse.domestic_sales_detail(_tables(spark, data_dir), region)
 
 
@@ -54,42 +60,52 @@ def table_preview(spark: SparkSession, data_dir: str, table="lineitem", columns=
 
 
 def order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest order date."""
     return explore.date_range(read_table(spark, data_dir, "orders"), "o_orderdate")
 
 
 def ship_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest ship date of lines."""
     return explore.date_range(read_table(spark, data_dir, "lineitem"), "l_shipdate")
 
 
 def distinct_region_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct region names."""
     return explore.distinct_values(read_table(spark, data_dir, "region"), "r_name")
 
 
 def distinct_nation_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct nation names."""
     return explore.distinct_values(read_table(spark, data_dir, "nation"), "n_name")
 
 
 def nation_region_cross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination of a nation name with a region name."""
     return explore.nation_region_cross(read_table(spark, data_dir, "nation"), read_table(spark, data_dir, "region"))
 
 
 def nations_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each nation with its region, sorted by region and nation."""
     return explore.nations_by_region(read_table(spark, data_dir, "nation"), read_table(spark, data_dir, "region"))
 
 
 def suppliers_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier with its nation name, sorted by nation."""
     return explore.suppliers_by_nation(read_table(spark, data_dir, "nation"), read_table(spark, data_dir, "supplier"))
 
 
 def lineitems_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line joined to its order, all columns."""
     return explore.lineitems_with_orders(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "orders"))
 
 
 def lineitems_with_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line joined to its supplier, all columns."""
     return explore.lineitems_with_suppliers(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "supplier"))
 
 
 def orders_in_period(spark: SparkSession, data_dir: str, start="1996-01-01", months=12) -> DataFrame:
+    """Orders placed within the half-open period."""
     return warehouse.filter_period(read_table(spark, data_dir, "orders"), "o_orderdate", start, months)
 
 
