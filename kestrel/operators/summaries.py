@@ -116,6 +116,21 @@ def genre_rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def movie_yearly_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per movie and calendar year of rating: valid rating rows and their mean, with title.
+
+    Repeated rows count, as in the other per-movie counts; the title is joined
+    to the aggregated rows, one per movie and year.
+    """
+    per_year = (
+        valid_ratings(ratings)
+        .where(F.col("rated_at").isNotNull())
+        .groupBy("movie_id", F.year("rated_at").alias("year"))
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"))
+    )
+    return attach_titles(per_year, movies).select("movie_id", "title", "year", "n_ratings", "mean_rating")
+
+
 def movie_genres(movies: DataFrame) -> DataFrame:
     """``(movie_id, genre)``: one row per distinct non-null genre of each catalogued movie."""
     return movies.select("movie_id", F.explode(F.array_distinct("genres")).alias("genre")).where(F.col("genre").isNotNull())

@@ -51,6 +51,11 @@ def genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.genre_rating_summary(_ratings(spark, data_dir), _movies(spark, data_dir))
 
 
+def movie_yearly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rating rows and mean rating per movie and calendar year, with titles, for trend reports."""
+    return summaries.movie_yearly_ratings(_ratings(spark, data_dir), _movies(spark, data_dir))
+
+
 def user_top_genres(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Each user's ``k`` most-rated genres, ranked."""
     return summaries.user_top_genres(_ratings(spark, data_dir), _movies(spark, data_dir), k)
@@ -202,6 +207,13 @@ g AS (SELECT movie_id, unnest(genres) AS genre FROM movies)
 SELECT genre, sum(n) AS n_ratings, count(*) AS n_movies, sum(total) / sum(n) AS mean_rating
 FROM m JOIN g USING (movie_id) WHERE genre IS NOT NULL GROUP BY genre
 """
+MOVIE_YEARLY_RATINGS_SQL = f"""
+WITH y AS (
+  SELECT movie_id, CAST(year(rated_at) AS INTEGER) AS year, count(*) AS n_ratings, avg(rating) AS mean_rating
+  FROM ratings WHERE {_VALID} AND rated_at IS NOT NULL GROUP BY 1, 2
+)
+SELECT y.movie_id, m.title, y.year, y.n_ratings, y.mean_rating FROM y LEFT JOIN movies m ON y.movie_id = m.movie_id
+"""
 USER_TOP_GENRES_SQL = f"""
 WITH g AS (SELECT DISTINCT movie_id, genre FROM (SELECT movie_id, unnest(genres) AS genre FROM movies) WHERE genre IS NOT NULL),
 v AS (SELECT user_id, movie_id FROM ratings WHERE {_VALID}),

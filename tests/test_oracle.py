@@ -34,6 +34,7 @@ CASES = [
     (ratings.user_activity, ratings.USER_ACTIVITY_SQL, False),
     (ratings.genre_rating_summary, ratings.GENRE_RATING_SUMMARY_SQL, False),
     (ratings.user_top_genres, ratings.USER_TOP_GENRES_SQL, False),
+    (ratings.movie_yearly_ratings, ratings.MOVIE_YEARLY_RATINGS_SQL, False),
     (ratings.ratings_with_titles, ratings.RATINGS_WITH_TITLES_SQL, False),
     (ratings.co_rated_pairs, ratings.CO_RATED_PAIRS_SQL, False),
     (ratings.movie_similarities, ratings.MOVIE_SIMILARITIES_SQL, False),
