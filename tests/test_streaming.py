@@ -93,3 +93,21 @@ def test_empty_stream_gives_empty_table(spark, odd, tmp_path):
     read_table(spark, odd, "purchases").limit(0).write.parquet(str(empty))
     got = jobs.streaming_customer_spend(spark, odd, source_path=str(empty), **_run_args(spark, "empty"))
     assert got.columns == ["customer_id", "total"] and got.count() == 0
+
+
+def test_hourly_counts_in_one_batch_equal_closed_batch_windows(spark, odd, tmp_path):
+    # In a single batch no row is late; the windows written are exactly those the
+    # final watermark (newest event time minus the lateness) has closed.
+    source = _split_files(spark, odd, "ratings", tmp_path)
+    got = jobs.streaming_hourly_rating_counts(spark, odd, source_path=source, lateness="6 hours", **_run_args(spark, "hourly_one"))
+    rows = read_table(spark, odd, "ratings").where(F.col("movie_id").isNotNull())
+    newest = rows.agg(F.max("rated_at")).first()[0]
+    watermark = F.lit(newest) - F.expr("INTERVAL 6 HOURS")
+    expected = (
+        rows.groupBy(F.window("rated_at", "1 hour"), "movie_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("window.end") <= watermark)
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "movie_id", "n")
+    )
+    assert expected.count() > 0
+    assert_same_rows(got.collect(), expected.collect())
