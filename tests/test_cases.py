@@ -210,3 +210,58 @@ def test_user_top_genres_ties_repeats_and_uncatalogued(spark):
     # Without movie 2, Comedy and Drama tie at 2: the name that sorts first wins.
     tied = summaries.user_top_genres(ratings.where(F.col("movie_id") != 2), movies, k=1).collect()
     assert [tuple(r) for r in tied] == [(7, 1, "Comedy", 2)]
+
+
+def _random_ratings(seed, n=300, users=25, movies=15):
+    rng = random.Random(seed)
+    values = [1.0, 2.0, 3.0, 4.0, 5.0, 5.0, 0.0, 2.5, None]
+    rows = [(rng.randrange(users), rng.randrange(movies), rng.choice(values)) for _ in range(n)]
+    rows += rows[: n // 10]  # exact repeats
+    return rows
+
+
+def _valid(rows):
+    return [(u, m, int(r)) for u, m, r in rows if r in (1.0, 2.0, 3.0, 4.0, 5.0)]
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_similarity_matches_plain_python(spark, seed):
+    rows = _random_ratings(seed)
+    by_user = {}
+    for u, m, r in _valid(rows):
+        by_user.setdefault(u, []).append((m, r))
+    sums = {}
+    for items in by_user.values():
+        for ma, ra in items:
+            for mb, rb in items:
+                if ma < mb:
+                    s = sums.setdefault((ma, mb), [0, 0, 0, 0])
+                    s[0] += ra * rb
+                    s[1] += ra * ra
+                    s[2] += rb * rb
+                    s[3] += 1
+    expected = [
+        (a, b, (xy / (xx**0.5 * yy**0.5)) if xx and yy else 0.0, n) for (a, b), (xy, xx, yy, n) in sums.items()
+    ]
+    got = similarity.item_similarity(_ratings(spark, rows)).collect()
+    assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_user_top_genres_matches_plain_python(spark, seed):
+    rng = random.Random(seed)
+    names = ["Action", "Comedy", "Drama", "Horror", "War"]
+    catalogue = [(m, f"movie {m}", rng.sample(names, rng.randrange(0, 4))) for m in range(12)]
+    movies = spark.createDataFrame(catalogue, "movie_id bigint, title string, genres array<string>")
+    rows = _random_ratings(seed, movies=15)
+    genres_of = {m: set(g) for m, _, g in catalogue}
+    counts = {}
+    for u, m, _ in _valid(rows):
+        for g in genres_of.get(m, ()):
+            counts[(u, g)] = counts.get((u, g), 0) + 1
+    expected = []
+    for u in {u for u, _ in counts}:
+        ranked = sorted(((-n, g) for (v, g), n in counts.items() if v == u))[:3]
+        expected += [(u, i + 1, g, -n) for i, (n, g) in enumerate(ranked)]
+    got = summaries.user_top_genres(_ratings(spark, rows), movies, k=3).collect()
+    assert_same_rows(got, expected)
