@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import uuid
+
 from kestrel.operators import explore, warehouse
+from kestrel.session import run_dir
+from kestrel.sources.layout import save_bucketed
 from kestrel.sources.schemas import WAREHOUSE_TABLES
 from kestrel.sources.tables import load_tables, read_table
 
@@ -99,6 +103,32 @@ def lineitems_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.lineitems_with_orders(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "orders"))
 
 
+def bucket_orders_and_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 16, prefix: str | None = None
+) -> dict[str, DataFrame]:
+    """Writes orders and lineitem bucketed on the order key; returns both, read back through the catalog.
+
+    The tables are registered as ``<prefix>_orders`` and ``<prefix>_lineitem``
+    (a fresh prefix per call by default) over folders under ``out_dir``.
+    """
+    out = out_dir or run_dir(spark, "bucketed_warehouse")
+    prefix = prefix or f"kestrel_{uuid.uuid4().hex[:12]}"
+    return {
+        "orders": save_bucketed(read_table(spark, data_dir, "orders"), f"{prefix}_orders", f"{out}/orders", "o_orderkey", buckets),
+        "lineitem": save_bucketed(read_table(spark, data_dir, "lineitem"), f"{prefix}_lineitem", f"{out}/lineitem", "l_orderkey", buckets),
+    }
+
+
+def lineitems_with_orders_bucketed(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 16) -> DataFrame:
+    """Every line joined to its order, after laying both tables out in buckets on the order key.
+
+    Same rows as ``lineitems_with_orders``; the join itself shuffles neither
+    table, the layout step pays one shuffle per table once.
+    """
+    tables = bucket_orders_and_lines(spark, data_dir, out_dir, buckets)
+    return explore.lineitems_with_orders(tables["lineitem"], tables["orders"])
+
+
 def lineitems_with_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line joined to its supplier, all columns."""
     return explore.lineitems_with_suppliers(read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "supplier"))

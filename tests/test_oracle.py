@@ -17,6 +17,7 @@ CASES = [
     (warehouse.domestic_sales_detail, warehouse.DOMESTIC_SALES_DETAIL_SQL, False),
     (warehouse.load_warehouse_tables, warehouse.LOAD_WAREHOUSE_TABLES_SQL, False),
     (warehouse.lineitems_with_orders, warehouse.LINEITEMS_WITH_ORDERS_SQL, False),
+    (warehouse.lineitems_with_orders_bucketed, warehouse.LINEITEMS_WITH_ORDERS_SQL, False),
     (warehouse.lineitems_with_suppliers, warehouse.LINEITEMS_WITH_SUPPLIERS_SQL, False),
     (warehouse.order_date_range, warehouse.ORDER_DATE_RANGE_SQL, False),
     (warehouse.ship_date_range, warehouse.SHIP_DATE_RANGE_SQL, False),

@@ -67,6 +67,32 @@ def test_top_genres_broadcasts_genres_and_limits_inside_tasks(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
+@pytest.fixture
+def large_table_joins(spark):
+    """Plans joins as for tables too large to broadcast."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_bucketed_orders_and_lines_join_without_shuffle(spark, sf001, large_table_joins):
+    plan = _plan(warehouse.lineitems_with_orders_bucketed(spark, sf001, buckets=8))
+    assert "SortMergeJoin" in plan
+    assert "Exchange" not in plan
+
+
+def test_bucketed_lines_are_not_shuffled_in_the_domestic_join(spark, sf001, large_table_joins):
+    from kestrel.operators import warehouse as reports
+    from kestrel.sources.tables import load_tables
+
+    plain = load_tables(spark, sf001, ("region", "nation", "customer", "supplier", "orders", "lineitem"), register=False)
+    assert "hashpartitioning(l_orderkey" in _plan(reports.domestic_lines(plain, "ASIA", "1996-01-01", 12))
+    bucketed = dict(plain, **warehouse.bucket_orders_and_lines(spark, sf001, buckets=8))
+    plan = _plan(reports.domestic_lines(bucketed, "ASIA", "1996-01-01", 12))
+    assert "hashpartitioning(l_orderkey" not in plan
+
+
 def test_kind_filter_pushed(spark, sf001):
     plan = _plan(people.station_min_temp(spark, sf001))
     assert "StringContains(kind,TMIN)" in plan
