@@ -224,8 +224,8 @@ def _valid(rows):
     return [(u, m, int(r)) for u, m, r in rows if r in (1.0, 2.0, 3.0, 4.0, 5.0)]
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_similarity_matches_plain_python(spark, seed):
+@pytest.mark.parametrize("seed,block_rows", [(4, 1000), (5, 1000), (4, 3), (5, 7)])
+def test_similarity_matches_plain_python(spark, seed, block_rows):
     rows = _random_ratings(seed)
     by_user = {}
     for u, m, r in _valid(rows):
@@ -243,10 +243,17 @@ def test_similarity_matches_plain_python(spark, seed):
     expected = [
         (a, b, (xy / (xx**0.5 * yy**0.5)) if xx and yy else 0.0, n) for (a, b), (xy, xx, yy, n) in sums.items()
     ]
-    got = similarity.item_similarity(_ratings(spark, rows)).collect()
+    got = similarity.item_similarity(_ratings(spark, rows), block_rows=block_rows).collect()
     assert_same_rows(got, expected)
 
 
+@pytest.mark.parametrize("block_rows", [2, 5])
+def test_blocked_co_rated_pairs_equal_unblocked(spark, block_rows):
+    ratings = _ratings(spark, _random_ratings(8, n=200, users=6))
+    whole = similarity.co_rated_pairs(ratings, block_rows=10**9).collect()
+    assert_same_rows(similarity.co_rated_pairs(ratings, block_rows=block_rows).collect(), whole)
+
+
 @pytest.mark.parametrize("seed", [6, 7])
 def test_user_top_genres_matches_plain_python(spark, seed):
     rng = random.Random(seed)

@@ -118,6 +118,13 @@ def skew_settings(spark):
             spark.conf.set(k, v)
 
 
+def _largest_task_share(pairs):
+    from pyspark.sql import functions as F
+
+    per_task = pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    return max(r["count"] for r in per_task) / sum(r["count"] for r in per_task)
+
+
 def test_heavy_rater_is_split_across_tasks(spark, skew_settings):
     import datetime as dt
 
@@ -125,16 +132,16 @@ def test_heavy_rater_is_split_across_tasks(spark, skew_settings):
 
     from kestrel.operators import similarity
 
-    # Made-up ratings in which user 1 holds a third of all rows.
+    # Made-up ratings in which user 1 rates 600 movies and 2000 other users about 15 each,
+    # so user 1 alone yields nearly half of all pairs.
     rows = spark.range(30000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 2000 + 2).alias("user_id"),
-        (F.col("id") % 500).alias("movie_id"),
+        F.when(F.col("id") % 50 == 0, F.lit(1)).otherwise(F.col("id") % 2000 + 2).alias("user_id"),
+        F.when(F.col("id") % 50 == 0, F.col("id") / 50).otherwise(F.col("id") % 700).cast("long").alias("movie_id"),
         (F.col("id") % 5 + 1).cast("double").alias("rating"),
         F.lit(dt.datetime(2020, 1, 1)).alias("rated_at"),
     )
-    sims = similarity.item_similarity(rows)
-    sims.collect()
-    assert "SortMergeJoin(skew=true)" in sims._jdf.queryExecution().executedPlan().toString()
+    assert _largest_task_share(similarity.co_rated_pairs(rows, block_rows=10**9)) > 0.4
+    assert _largest_task_share(similarity.co_rated_pairs(rows, block_rows=50)) < 0.3
 
 
 def test_popular_movie_is_split_when_titles_are_attached(spark, skew_settings):
