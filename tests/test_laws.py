@@ -269,3 +269,18 @@ def test_publish_never_deletes_and_skips_uncommitted(spark, tmp_path):
     assert second > first and "v0000000010-" in second
     assert read_latest(spark, table).count() == 5
     assert spark.read.parquet(first).count() == 3
+
+
+def test_bucketed_layout_keeps_rows_and_never_overwrites(spark, sf001):
+    from pyspark.errors import AnalysisException
+
+    from kestrel.sources.layout import save_bucketed
+
+    out = run_dir(spark, "test_bucketed")
+    orders = read_table(spark, sf001, "orders")
+    saved = save_bucketed(orders, "test_bucketed_orders", f"{out}/orders", "o_orderkey", 4)
+    assert_same_rows(saved.collect(), orders.collect())
+    assert saved.select(F.input_file_name()).distinct().count() <= 4
+    with pytest.raises(AnalysisException):
+        save_bucketed(orders, "test_bucketed_orders", f"{out}/orders", "o_orderkey", 4)
+    assert saved.count() == orders.count()
