@@ -93,6 +93,14 @@ def test_bucketed_lines_are_not_shuffled_in_the_domestic_join(spark, sf001, larg
     assert "hashpartitioning(l_orderkey" not in plan
 
 
+def test_similarity_listing_is_shuffled_once_for_both_sides(spark, sf001):
+    df = ratings.movie_similarities(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    reused = [line for line in final.splitlines() if "ReusedExchange" in line]
+    assert any("movie_b" in line and "hashpartitioning(ua" in line for line in reused)
+
+
 def test_kind_filter_pushed(spark, sf001):
     plan = _plan(people.station_min_temp(spark, sf001))
     assert "StringContains(kind,TMIN)" in plan
