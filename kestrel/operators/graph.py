@@ -138,3 +138,44 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int, max_depth:
         .agg(F.coalesce(F.sum("n_listed"), F.lit(0)).cast("long").alias("hits"))
     )
     return hits.select(F.lit(reached_at).cast("int").alias("distance"), "hits")
+
+
+def connected_components(adjacency: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """``(vertex_id, component_id)``: the smallest vertex id connected to each vertex, edges taken both ways.
+
+    Every vertex that appears (as a line's vertex or as a neighbour) is
+    listed; a vertex without edges is its own component.  Labels start as the
+    vertex's own id and each round every vertex takes the smallest label among
+    itself and its neighbours, until a round changes nothing (at most the
+    graph's diameter plus one rounds).  Each round is one join of the edge
+    table with the labels and one partially aggregated minimum, checkpointed,
+    so the plan stays short and a lost executor recomputes one round.  A hub's
+    edges are a large join input, which adaptive execution splits.
+    """
+    spark = adjacency.sparkSession
+    shared_dir(spark)
+    pairs = edge_table(adjacency).where(F.col("src") != F.col("dst")).select("src", "dst")
+    both_ways = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint(eager=True)
+    vertices = (
+        adjacency.select("vertex_id")
+        .unionByName(adjacency.select(F.explode("neighbors").alias("vertex_id")))
+        .where(F.col("vertex_id").isNotNull())
+        .distinct()
+    )
+    labels = vertices.select("vertex_id", F.col("vertex_id").alias("component_id")).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        offered = both_ways.join(labels, F.col("src") == F.col("vertex_id")).select(
+            F.col("dst").alias("vertex_id"), F.col("component_id"), F.lit(None).cast("long").alias("previous")
+        )
+        current = labels.select("vertex_id", "component_id", F.col("component_id").alias("previous"))
+        merged = (
+            current.unionByName(offered)
+            .groupBy("vertex_id")
+            .agg(F.min("component_id").alias("component_id"), F.max("previous").alias("previous"))
+            .checkpoint(eager=True)
+        )
+        changed = merged.where(F.col("component_id") < F.col("previous")).limit(1).count()
+        labels = merged.select("vertex_id", "component_id")
+        if changed == 0:
+            return labels
+    raise RuntimeError(f"labels still changing after {max_rounds} rounds")

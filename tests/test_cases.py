@@ -272,3 +272,31 @@ def test_user_top_genres_matches_plain_python(spark, seed):
         expected += [(u, i + 1, g, -n) for i, (n, g) in enumerate(ranked)]
     got = summaries.user_top_genres(_ratings(spark, rows), movies, k=3).collect()
     assert_same_rows(got, expected)
+
+
+def _python_components(lines):
+    parent = {}
+
+    def find(v):
+        parent.setdefault(v, v)
+        while parent[v] != v:
+            parent[v] = parent[parent[v]]
+            v = parent[v]
+        return v
+
+    for v, neighbours in lines:
+        find(v)
+        for w in neighbours:
+            a, b = find(v), find(w)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    return {v: find(v) for v in parent}
+
+
+@pytest.mark.parametrize("seed", [9, 10])
+def test_components_match_union_find(spark, seed):
+    rng = random.Random(seed)
+    lines = [(rng.randrange(80), [rng.randrange(80) for _ in range(rng.randrange(0, 3))]) for _ in range(60)]
+    lines += [(200, []), (201, [201])]  # a bare line and a self-loop only
+    got = dict(graph.connected_components(_links(spark, lines)).collect())
+    assert got == _python_components(lines)

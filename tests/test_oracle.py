@@ -68,6 +68,8 @@ CASES = [
     (graph.hero_name_lookup, graph.HERO_NAME_LOOKUP_SQL, False),
     (graph.hero_distances, graph.HERO_DISTANCES_SQL, False),
     (graph.degrees_of_separation, graph.DEGREES_OF_SEPARATION_SQL, False),
+    (graph.hero_components, graph.HERO_COMPONENTS_SQL, False),
+    (graph.hero_component_sizes, graph.HERO_COMPONENT_SIZES_SQL, True),
     (graph.ingest_hero_graph, graph.INGEST_HERO_GRAPH_SQL, False),
     (graph.ingest_hero_names, graph.INGEST_HERO_NAMES_SQL, False),
     (learning.ingest_labeled_points, learning.INGEST_LABELED_POINTS_SQL, False),
