@@ -18,6 +18,7 @@ def tenths_c_to_f(value: Column) -> Column:
 
 
 def money(value: Column) -> Column:
+    """``value`` as the exact decimal type used for money."""
     return value.cast(MONEY)
 
 

@@ -27,6 +27,7 @@ def date_range(df: DataFrame, column: str) -> DataFrame:
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column``."""
     return df.select(column).distinct()
 
 
@@ -50,6 +51,7 @@ def nation_region_cross(nation: DataFrame, region: DataFrame) -> DataFrame:
 
 
 def nations_by_region(nation: DataFrame, region: DataFrame) -> DataFrame:
+    """Each nation with its region name, sorted by region and nation; the region list is broadcast after a size check."""
     return (
         nation.join(broadcast_if_small(region), F.col("n_regionkey") == F.col("r_regionkey"))
         .select("r_name", "n_name")
@@ -58,6 +60,7 @@ def nations_by_region(nation: DataFrame, region: DataFrame) -> DataFrame:
 
 
 def suppliers_by_nation(nation: DataFrame, supplier: DataFrame) -> DataFrame:
+    """Each supplier with its nation name, sorted by nation; the nation list is broadcast after a size check."""
     return (
         supplier.join(broadcast_if_small(nation), F.col("s_nationkey") == F.col("n_nationkey"))
         .select("n_name", "s_name")
@@ -66,8 +69,10 @@ def suppliers_by_nation(nation: DataFrame, supplier: DataFrame) -> DataFrame:
 
 
 def lineitems_with_orders(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every line joined to its order on the order key, all columns of both."""
     return lineitem.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
 
 
 def lineitems_with_suppliers(lineitem: DataFrame, supplier: DataFrame) -> DataFrame:
+    """Every line joined to its supplier on the supplier key, all columns of both."""
     return lineitem.join(supplier, F.col("l_suppkey") == F.col("s_suppkey"))

@@ -52,6 +52,7 @@ def least_connected(adjacency: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def lookup_vertex(names: DataFrame, vertex_id: int) -> DataFrame:
+    """The row of one vertex id in the names table (none when unknown)."""
     return names.where(F.col("vertex_id") == F.lit(vertex_id)).select("vertex_id", "name")
 
 

@@ -22,6 +22,7 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def titles(movies: DataFrame) -> DataFrame:
+    """``(movie_id, title)`` of the catalogue."""
     return movies.select("movie_id", "title")
 
 
@@ -165,6 +166,7 @@ def user_top_genres(ratings: DataFrame, movies: DataFrame, k: int = 3) -> DataFr
 
 # ---------------------------------------------------------------- people
 def filter_age_range(people: DataFrame, lo: int = 13, hi: int = 19) -> DataFrame:
+    """People whose age lies in ``[lo, hi]``, both ends included."""
     return people.where(F.col("age").between(lo, hi))
 
 
@@ -186,6 +188,7 @@ def customer_spend(purchases: DataFrame) -> DataFrame:
 
 
 def customer_spend_sorted(purchases: DataFrame) -> DataFrame:
+    """Total spent per customer, lowest first (null totals first), ties by customer id."""
     return customer_spend(purchases).orderBy(F.asc_nulls_first("total"), "customer_id")
 
 
@@ -216,10 +219,12 @@ def station_extreme(obs: DataFrame, token: str, lowest: bool) -> DataFrame:
 
 
 def station_min_temp(obs: DataFrame) -> DataFrame:
+    """Lowest TMIN reading per station, in Fahrenheit."""
     return station_extreme(obs, "TMIN", lowest=True)
 
 
 def station_max_temp(obs: DataFrame) -> DataFrame:
+    """Highest TMAX reading per station, in Fahrenheit."""
     return station_extreme(obs, "TMAX", lowest=False)
 
 

@@ -44,6 +44,7 @@ def rating_versions(ratings: DataFrame) -> DataFrame:
 
 
 class LatestRatings:
+    """Each user's latest valid rating per movie, kept by idempotent merges of rating batches."""
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")

@@ -30,6 +30,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, hpath, _ = _fs_and_path(spark, path)
     return fs.exists(hpath)
 
@@ -52,6 +53,7 @@ def _snapshots(spark: SparkSession, path: str, prefix: str = "v", committed_only
 
 
 def committed_snapshots(spark: SparkSession, path: str, prefix: str = "v") -> list[tuple[int, str]]:
+    """``(number, folder)`` of the committed snapshots of the table at ``path``, oldest first."""
     return _snapshots(spark, path, prefix)
 
 
@@ -70,6 +72,7 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet", number: int | None =
 
 
 def latest_snapshot(spark: SparkSession, path: str, prefix: str = "v") -> str | None:
+    """Folder of the newest committed snapshot of the table at ``path``, or None."""
     snapshots = _snapshots(spark, path, prefix)
     return snapshots[-1][1] if snapshots else None
 
