@@ -141,42 +141,51 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int, max_depth:
     return hits.select(F.lit(reached_at).cast("int").alias("distance"), "hits")
 
 
-def connected_components(adjacency: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def contract_to_stars(pairs: DataFrame) -> DataFrame:
+    """``(vertex_id, component_id)`` for every vertex of ``pairs (a, b)`` but the smallest of each component.
+
+    Edges are taken both ways.  Each round rewires the graph towards stars: first
+    every vertex links its larger neighbours to the smallest one it knows, then
+    each vertex links its smaller neighbours to the smallest of them.  Paths
+    shrink by a constant factor, so long chains need about log(n) rounds, not one
+    per step.  Both steps are a partially aggregated minimum and a join, which
+    adaptive execution splits at a hub; each round is checkpointed.
+    """
+    shared_dir(pairs.sparkSession)
+
+    def lowest(edges: DataFrame) -> DataFrame:
+        return edges.groupBy("a").agg(F.min("b").alias("low"))
+
+    def tidy(edges: DataFrame) -> DataFrame:
+        return edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+    edges, before = tidy(pairs.select("a", "b")).checkpoint(), None
+    while True:
+        size = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if size == before:
+            return edges.select(F.col("a").alias("vertex_id"), F.col("b").alias("component_id"))
+        before = size
+        both = edges.union(edges.select("b", "a"))
+        low = lowest(both).select("a", F.least("a", "low").alias("low"))
+        larger = tidy(both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        low = lowest(larger)
+        smaller = larger.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = tidy(smaller.union(low)).checkpoint()
+
+
+def connected_components(adjacency: DataFrame) -> DataFrame:
     """``(vertex_id, component_id)``: the smallest vertex id connected to each vertex, edges taken both ways.
 
     Every vertex that appears (as a line's vertex or as a neighbour) is
-    listed; a vertex without edges is its own component.  Labels start as the
-    vertex's own id and each round every vertex takes the smallest label among
-    itself and its neighbours, until a round changes nothing (at most the
-    graph's diameter plus one rounds).  Each round is one join of the edge
-    table with the labels and one partially aggregated minimum, checkpointed,
-    so the plan stays short and a lost executor recomputes one round.  A hub's
-    edges are a large join input, which adaptive execution splits.
+    listed; a vertex without edges is its own component.
     """
-    spark = adjacency.sparkSession
-    shared_dir(spark)
-    pairs = edge_table(adjacency).where(F.col("src") != F.col("dst")).select("src", "dst")
-    both_ways = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint(eager=True)
     vertices = (
         adjacency.select("vertex_id")
         .unionByName(adjacency.select(F.explode("neighbors").alias("vertex_id")))
         .where(F.col("vertex_id").isNotNull())
         .distinct()
     )
-    labels = vertices.select("vertex_id", F.col("vertex_id").alias("component_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both_ways.join(labels, F.col("src") == F.col("vertex_id")).select(
-            F.col("dst").alias("vertex_id"), F.col("component_id"), F.lit(None).cast("long").alias("previous")
-        )
-        current = labels.select("vertex_id", "component_id", F.col("component_id").alias("previous"))
-        merged = (
-            current.unionByName(offered)
-            .groupBy("vertex_id")
-            .agg(F.min("component_id").alias("component_id"), F.max("previous").alias("previous"))
-            .checkpoint(eager=True)
-        )
-        changed = merged.where(F.col("component_id") < F.col("previous")).limit(1).count()
-        labels = merged.select("vertex_id", "component_id")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    found = contract_to_stars(edge_table(adjacency).select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    return vertices.join(found, "vertex_id", "left").select(
+        "vertex_id", F.coalesce("component_id", "vertex_id").alias("component_id")
+    )

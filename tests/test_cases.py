@@ -300,3 +300,11 @@ def test_components_match_union_find(spark, seed):
     lines += [(200, []), (201, [201])]  # a bare line and a self-loop only
     got = dict(graph.connected_components(_links(spark, lines)).collect())
     assert got == _python_components(lines)
+
+
+def test_components_of_a_long_shuffled_path(spark):
+    ids = list(range(1, 601))
+    random.Random(3).shuffle(ids)
+    lines = [(a, [b]) for a, b in zip(ids, ids[1:])]
+    got = dict(graph.connected_components(_links(spark, lines)).collect())
+    assert got == dict.fromkeys(ids, 1)
