@@ -10,6 +10,7 @@ from kestrel.llm.leaks import find_leaks
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.planes import read_token_files, write_token_files
 from kestrel.llm.private import BASE, MORE, find_private_data
+from kestrel.llm.repeats import remove_repeats
 from kestrel.llm.sharding import shard_by_bytes
 from kestrel.llm.warc import archive_pages, read_records
 from kestrel.session import run_dir, table_path
@@ -84,3 +85,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_languages(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), predict_language(spark, model, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removes every passage of 35 words or more that documents share, and reports what is left."""
+    return remove_repeats(_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256")
+    )

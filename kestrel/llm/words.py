@@ -96,11 +96,21 @@ def hash_words(texts: list[str | None], fold_case: bool = False) -> Words:
     )
 
 
+def hash_runs(words: Words, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the words from ``start`` to before ``end``, for each pair."""
+    return _run_hashes(words.hash, _WORDS, start, end)
+
+
+def window_starts(words: Words, size: int) -> np.ndarray:
+    """First word of every run of ``size`` consecutive words of one text."""
+    at = np.arange(max(0, len(words.hash) - size + 1))
+    return at[words.text[at] == words.text[at + size - 1]]
+
+
 def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and hash of every run of ``size`` consecutive words of one text."""
-    at = np.arange(max(0, len(words.hash) - size + 1))
-    at = at[words.text[at] == words.text[at + size - 1]]
-    return at, _run_hashes(words.hash, _WORDS, at, at + size)
+    at = window_starts(words, size)
+    return at, hash_runs(words, at, at + size)
 
 
 def text_hashes(words: Words) -> np.ndarray:
