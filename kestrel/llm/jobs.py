@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.languages import fit_languages, predict_language
 from kestrel.llm.leaks import find_leaks
+from kestrel.llm.near import link_near_duplicates
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.planes import read_token_files, write_token_files
 from kestrel.llm.private import BASE, MORE, find_private_data
@@ -92,3 +93,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(_table(spark, data_dir, "documents")).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256")
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups documents linked by a similarity of 0.85 on three-word shingles; one of each group is kept."""
+    linked = link_near_duplicates(_table(spark, data_dir, "documents"), size=3, similarity=0.85)
+    return linked.select(
+        F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
+    )
