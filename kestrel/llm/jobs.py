@@ -13,6 +13,7 @@ from kestrel.llm.planes import read_token_files, write_token_files
 from kestrel.llm.private import BASE, MORE, find_private_data
 from kestrel.llm.repeats import remove_repeats
 from kestrel.llm.sharding import shard_by_bytes
+from kestrel.llm.vectors import nearest_vectors
 from kestrel.llm.warc import archive_pages, read_records
 from kestrel.session import run_dir, table_path
 
@@ -101,3 +102,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.select(
         F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
     )
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    found = nearest_vectors(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

@@ -2,13 +2,13 @@
 
 Each text's signature is read in several orders, one per tree.  Texts that share
 a prefix of an order lie in one region of that tree and are candidates.  The
-depth of a prefix adapts to its region: where many unlike texts meet, the region
-is split by further values, in several ways so that no similar pair is lost.
+depth of a prefix adapts to its region: a crowded region is split by one more value.
 
 Not all pairs of a region are compared.  First every text is checked against
 the region leader that it shares most trees with, which joins most copies to
 their group.  After that only pairs from different groups remain, and those are
-all checked.  Every link is confirmed on the full shingle sets.
+all checked: one by one in most regions, and in blocks of texts where very many
+groups meet.  Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,11 +27,9 @@ from kestrel.session import run_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TREES = 20
-DEPTH = 4  # signature values that texts of a region share at least
-CROWD = 200  # groups that may meet in a region before it is split by further values
-DEEPER = 3  # values that split a crowded region
-BRANCHES = 8  # ways in which it is split, so that similar texts meet again in one of them
-LEVELS = 4  # after so many splits all texts of a region are compared
+DEPTH = 4  # signature values that texts of a crowded region share; one less elsewhere
+CROWD = 100  # texts in a region, or groups that meet there, from which on it is crowded
+BLOCK = 256  # texts of a block
 VALUES = TREES * DEPTH
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -46,16 +44,33 @@ def signatures(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
     return text[first], found
 
 
-def region_keys(signature: np.ndarray) -> np.ndarray:
-    """The region of every text (rows) in every tree (columns)."""
-    keys = np.zeros((len(signature), TREES), dtype=np.uint64)
-    for tree in range(TREES):
-        for i in range(DEPTH):
-            value = signature[:, tree * DEPTH + i].astype(np.uint64)
-            keys[:, tree] = mix(keys[:, tree] + value + np.uint64(tree + 1))
+def region_keys(signature: np.ndarray, depth: int) -> np.ndarray:
+    """The region of every text (rows) in every tree (columns) at ``depth``."""
+    keys = np.tile(np.arange(1, TREES + 1, dtype=np.uint64), (len(signature), 1))
+    for i in range(depth):
+        keys = mix(keys + signature[:, i::DEPTH].astype(np.uint64)) + np.uint64(depth)
     return keys
 
 
+def linked_to(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For each set the first of ``sets`` that it is linked with, over any number of links."""
+    sizes = np.array([len(x) for x in sets])
+    _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.cumsum(times > 1) - 1  # shingles of one set alone don't count
+    common = times[value] > 1
+    member = np.zeros((len(sets), int(column[-1]) + 1), dtype=np.float32)
+    member[np.repeat(np.arange(len(sets)), sizes)[common], column[value[common]]] = 1
+    shared = (member @ member.T).astype(np.float64)
+    near = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-9
+    np.fill_diagonal(near, True)
+    first = np.arange(len(sets))
+    while True:
+        lower = np.where(near, first, len(sets)).min(axis=1)
+        if (lower == first).all():
+            return first
+        first = lower
+
+
 def _set_hash(own: np.ndarray) -> tuple[int, int]:
     """A 128-bit hash of a sorted set of shingle hashes."""
     place = mix(np.arange(1, len(own) + 1, dtype=np.uint64))
@@ -110,17 +125,17 @@ def link_near_duplicates(
         "nodes",
     )
 
-    def regions() -> DataFrame:
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                signature = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype="<u4").reshape(-1, VALUES)
-                keys = region_keys(signature)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.repeat(np.arange(len(keys)), TREES))), pa.array(keys.ravel().view(np.int64))],
-                    ["id", "region"],
-                )
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signature = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype="<u4").reshape(-1, VALUES)
+            keys = [pa.array(region_keys(signature, d).ravel().view(np.int64)) for d in (DEPTH - 1, DEPTH)]
+            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(signature)), TREES)))
+            yield pa.RecordBatch.from_arrays([ids, *keys], ["id", "wide", "narrow"])
 
-        return nodes.select("id", "signature").mapInArrow(place, "id long, region long")
+    wide = nodes.select("id", "signature").mapInArrow(place, "id long, wide long, narrow long")
+    sizes = wide.groupBy("wide").agg(F.count("*").alias("texts")).where("texts > 1")
+    region = F.when(F.col("texts") > CROWD, F.col("narrow")).otherwise(F.col("wide"))
+    placed = keep(wide.join(sizes, "wide").select("id", region.alias("region")), "placed")
 
     def likely(pairs: DataFrame) -> DataFrame:
         """Keeps pairs (a, b) whose signatures don't rule the similarity out."""
@@ -169,11 +184,39 @@ def link_near_duplicates(
         both = pairs.join(sets.toDF("a", "xa"), "a").join(sets.toDF("b", "xb"), "b")
         return keep(both.select("a", "b", "xa", "xb").mapInArrow(compare, "a long, b long"), f"{name}-links")
 
-    placed = regions()
-    leaders = placed.groupBy("region").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    def compare_crowds(crowded: DataFrame) -> DataFrame:
+        """Links within sets of overlapping crowded regions, every block of texts against every other."""
+        anchors = crowded.groupBy("region").agg(F.min("id").alias("b"))
+        cluster = contract_to_stars(crowded.join(anchors, "region").select(F.col("id").alias("a"), "b"))
+        texts_in = crowded.select("id").distinct().join(cluster, F.col("id") == F.col("vertex_id"), "left")
+        texts_in = texts_in.select("id", F.coalesce("component_id", "id").alias("cluster"))
+        blocks = texts_in.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+        own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+        other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        dealt = (
+            texts_in.join(blocks, "cluster")
+            .join(shingle_sets(crowded.select("id").distinct()), "id")
+            .select("id", "own", "cluster", own.alias("mine"), other.alias("other"))
+            .select("id", "own", "cluster", F.least("mine", "other").alias("x"), F.greatest("mine", "other").alias("y"))
+        )
+
+        def compare(rows: pa.Table) -> pa.Table:
+            ids = rows["id"].to_numpy()
+            first = linked_to([np.frombuffer(x.as_py(), dtype=np.uint64) for x in rows["own"]], similarity)
+            linked = first != np.arange(len(ids))
+            return pa.table({"a": ids[first[linked]], "b": ids[linked]})
+
+        return dealt.groupBy("cluster", "x", "y").applyInArrow(compare, "a long, b long")
+
+    # A region's leader is the text that meets most others over all trees: the likeliest origin of copies.
+    shared = placed.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
+    placed = placed.join(shared, "region")
+    met = placed.groupBy("id").agg(F.sum("n").alias("met"))
+    rank = F.struct("met", -F.col("id"))
+    leaders = placed.join(met, "id").groupBy("region").agg(F.max_by("id", rank).alias("leader"))
     nearest = (
         placed.join(leaders, "region")
-        .where("id > leader")
+        .where("id != leader")
         .groupBy("id", "leader")
         .agg(F.count("*").alias("trees"))
         .groupBy("id")
@@ -183,46 +226,25 @@ def link_near_duplicates(
     groups = contract_to_stars(links)
 
     # What is left: pairs that share a region but not yet a group.
-    def meeting(members: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """Members of regions where groups meet, and the regions where too many do."""
-        met = members.groupBy("region").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
-        members = keep(members.join(met.select("region"), "region"), name)
-        crowded = members.groupBy("region").agg(F.countDistinct("grp").alias("groups")).where(F.col("groups") > CROWD)
-        return members, keep(crowded.select("region"), f"{name}-crowded")
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            signature = np.frombuffer(b"".join(batch.column(3).to_pylist()), dtype="<u4").reshape(-1, VALUES)
-            region = batch.column(0).to_numpy().view(np.uint64)
-            for branch in range(BRANCHES):
-                key = mix(region + np.uint64(branch + 1))
-                for _ in range(DEEPER):
-                    value = signature[np.arange(len(key)), (key % np.uint64(VALUES)).astype(np.int64)]
-                    # Which value comes next depends on the region alone while its texts agree.
-                    key = mix(key + value.astype(np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *batch.columns[1:3]], ["region", "id", "grp"])
-
-    grouped = regions().join(groups, F.col("id") == F.col("vertex_id"), "left")
-    members, crowded = meeting(grouped.select("region", "id", F.coalesce("component_id", "id").alias("grp")), "members-0")
-    settled, level = [], 0
-    while level < LEVELS and not crowded.isEmpty():
-        level += 1
-        settled.append(members.join(crowded, "region", "left_anti"))
-        deeper = members.join(crowded, "region", "left_semi").join(nodes.select("id", "signature"), "id")
-        deeper = deeper.select("region", "id", "grp", "signature").mapInArrow(split, "region long, id long, grp long")
-        members, crowded = meeting(deeper, f"members-{level}")
-    for part in settled:
-        members = members.union(part)
-    present = members.select("region", "grp").distinct()
-    met = present.toDF("region", "ga").join(present.toDF("region", "gb"), "region").where("ga < gb")
-    rest = (
-        met.join(members.toDF("region", "a", "ga"), ["region", "ga"])
-        .join(members.toDF("region", "b", "gb"), ["region", "gb"])
+    grouped = placed.join(groups, F.col("id") == F.col("vertex_id"), "left")
+    members = grouped.select("region", "id", F.coalesce("component_id", "id").alias("grp"))
+    meeting = members.groupBy("region").agg(F.approx_count_distinct("grp").alias("groups"), F.min("grp").alias("low"), F.max("grp").alias("high"))
+    meeting = meeting.where("low < high").select("region", "low", (F.col("groups") > CROWD).alias("crowded"))
+    members = keep(members.join(meeting, "region"), "members")
+    crowded, quiet = members.where("crowded"), members.where("not crowded").select("region", "id", "grp")
+
+    present = quiet.select("region", "grp").distinct()
+    pairs = (
+        present.toDF("region", "ga").join(present.toDF("region", "gb"), "region").where("ga < gb")
+        .join(quiet.toDF("region", "a", "ga"), ["region", "ga"])
+        .join(quiet.toDF("region", "b", "gb"), ["region", "gb"])
         .select("a", "b")
         .distinct()
     )
-    more = confirmed(rest, "rest")
-    groups = contract_to_stars(links.union(more))
+    links = links.union(confirmed(pairs, "rest"))
+    if not crowded.isEmpty():
+        links = links.union(keep(compare_crowds(crowded), "crowd-links"))
+    groups = contract_to_stars(links)
 
     named = nodes.select(*same, F.col("id").alias("vertex_id")).join(groups, "vertex_id", "left")
     return (
