@@ -12,12 +12,15 @@ from kestrel.operators.words import word_tokens_of
 from kestrel.session import shared_dir
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per movie: exact valid row count and a HyperLogLog++ estimate of distinct users."""
+def approx_distinct_raters(ratings: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per movie: exact valid row count and an estimate of distinct users (about 1 % off at most).
+
+    The sketches start small and grow to 2**lg_k registers, so rarely rated movies stay cheap.
+    """
     return (
         valid_ratings(ratings)
         .groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("approx_users"))
     )
 
 

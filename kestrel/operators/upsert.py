@@ -54,24 +54,33 @@ class LatestRatings:
     def versions_path(self) -> str:
         return f"{self.path}/versions"
 
-    def _stored(self, exclude: int | None = None) -> DataFrame | None:
-        folders = [f for number, f in committed_snapshots(self.spark, self.versions_path, "m") if number != exclude]
+    def _stored(self) -> DataFrame | None:
+        folders = [f for _, f in committed_snapshots(self.spark, self.versions_path, "m")]
         return self.spark.read.parquet(*folders).select(*VERSION_COLS) if folders else None
 
     def merge(self, ratings: DataFrame, merge_id: int | None = None) -> None:
         merge_id = int(time.time() * 1000) if merge_id is None else int(merge_id)
-        done = [f for number, f in committed_snapshots(self.spark, self.versions_path, "m") if number == merge_id]
-        if done:
-            batch_folder = done[0]
-        else:
+        merged = committed_snapshots(self.spark, self.versions_path, "m")
+        if all(number != merge_id for number, _ in merged):
             incoming = rating_versions(ratings)
-            stored = self._stored(exclude=merge_id)
+            stored = self._stored()
             if stored is not None:
                 incoming = incoming.join(stored, VERSION_COLS, "left_anti")
-            batch_folder = publish(incoming, self.versions_path, number=merge_id, prefix="m")
-        touched = self.spark.read.parquet(batch_folder).select("user_id", "movie_id").distinct()
+            publish(incoming, self.versions_path, number=merge_id, prefix="m")
+        # A stop may have left stored rows that the latest table doesn't show yet: take those of earlier merges, too.
+        shown = self._shown()
+        pending = [x for x in committed_snapshots(self.spark, self.versions_path, "m") if x[0] not in shown]
+        if not pending:
+            return
+        touched = self.spark.read.parquet(*(f for _, f in pending)).select("user_id", "movie_id").distinct()
         updates = latest_per_pair(self._stored().join(touched, ["user_id", "movie_id"], "left_semi"))
         self.latest.merge(updates, (self.latest.latest_version() or 0) + 1)
+        publish(self.spark.createDataFrame([(n,) for n, _ in pending], "merge_id long").coalesce(1), f"{self.path}/shown")
+
+    def _shown(self) -> set[int]:
+        """Merges whose rows the latest table takes into account: one small row each."""
+        folders = [f for _, f in committed_snapshots(self.spark, f"{self.path}/shown", "v")]
+        return {r[0] for r in self.spark.read.parquet(*folders).collect()} if folders else set()
 
     def read(self) -> DataFrame:
         return self.latest.read(empty_schema=LATEST_SCHEMA)

@@ -23,7 +23,9 @@ def clean_ascii(df: DataFrame, column: str) -> DataFrame:
 
 def _ascii_after_counting(counts: DataFrame) -> DataFrame:
     """Cleans counted words to ASCII without regrouping, so two rows may now read the same."""
-    return clean_ascii(counts, "word").select("word", "n")
+    # Depending on the count keeps the clean-up above it: it runs on distinct words, not on every one.
+    cleaned = F.when(F.col("n") > 0, strip_non_ascii(F.col("word")))
+    return counts.select(cleaned.alias("word"), "n").where(F.col("word") != "")
 
 
 def word_tokens_of(lines: DataFrame, line_col: str = "line", keep=()) -> DataFrame:

@@ -158,7 +158,8 @@ def als_recommendations(spark: SparkSession, data_dir: str, user_id: int = 42, k
     model = train_als(ratings, seed=seed)
     history = summaries.user_rating_history(ratings, movies, user_id).orderBy(F.desc("rated_at"))
     print(f"Ratings of user {user_id}:")
-    history.show(truncate=False)
+    for row in history.toLocalIterator():
+        print(*row, sep="\t")
     return recommend_for_user(model, movies, user_id, k)
 
 

@@ -53,15 +53,16 @@ class _Run:
     """Output and checkpoint folders of one streaming job."""
 
     def __init__(self, spark, name, out_dir=None, checkpoint_dir=None):
-        base = None if (out_dir and checkpoint_dir) else run_dir(spark, name)
-        self.out = out_dir or f"{base}/out"
-        self.checkpoint = checkpoint_dir or f"{base}/checkpoint"
+        # The default checkpoint belongs to the output, so a second call with the same folder resumes.
+        self.out = out_dir or f"{run_dir(spark, name)}/out"
+        self.checkpoint = checkpoint_dir or f"{self.out.rstrip('/')}/_checkpoint"
 
 
-def _start(stream_writer, checkpoint: str, trigger=None):
+def _start(stream_writer, checkpoint: str, trigger=None, wait: bool = True):
     trigger = trigger or {"availableNow": True}
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    query.awaitTermination()
+    if wait:
+        query.awaitTermination()
     return query
 
 
@@ -72,7 +73,11 @@ def run_keyed_aggregate(aggregated: DataFrame, keys, out_dir: str, checkpoint: s
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         rows = finalize(batch) if finalize else batch
-        table.merge(rows, batch_id + 1)
+        if batch_id + 1 in table.committed_versions():
+            # Replayed after a stop: the table has it, but the state store commits only if the batch runs.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
+            table.merge(rows, batch_id + 1)
 
     _start(aggregated.writeStream.outputMode("update").foreachBatch(merge_batch), checkpoint, trigger)
     empty = spark.createDataFrame([], aggregated.schema)
@@ -177,8 +182,12 @@ def streaming_ratings_ingest(
         .select("user_id", "movie_id", F.col("rating").cast("int").alias("rating"), "rated_at")
         .dropDuplicates()
     )
-    _start(rejected.writeStream.format("parquet").option("path", f"{run.out}/quarantine"), f"{run.checkpoint}/quarantine", trigger)
-    _start(clean.writeStream.format("parquet").option("path", f"{run.out}/clean"), f"{run.checkpoint}/clean", trigger)
+    queries = [
+        _start(rows.writeStream.format("parquet").option("path", f"{run.out}/{name}"), f"{run.checkpoint}/{name}", trigger, wait=False)
+        for name, rows in (("quarantine", rejected), ("clean", clean))
+    ]
+    for query in queries:
+        query.awaitTermination()
     return spark.read.schema("user_id bigint, movie_id bigint, rating int, rated_at timestamp").parquet(f"{run.out}/clean")
 
 

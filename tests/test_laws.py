@@ -284,3 +284,19 @@ def test_bucketed_layout_keeps_rows_and_never_overwrites(spark, sf001):
     with pytest.raises(AnalysisException):
         save_bucketed(orders, "test_bucketed_orders", f"{out}/orders", "o_orderkey", 4)
     assert saved.count() == orders.count()
+
+
+def test_upsert_repairs_a_merge_stopped_before_the_latest_table(spark, odd, monkeypatch):
+    """A merge that stored its rows but not their effect is made good by its rerun or by any other merge."""
+    ratings = read_table(spark, odd, "ratings")
+    first, second = ratings.where("user_id % 2 = 0"), ratings.where("user_id % 2 = 1")
+    whole = LatestRatings(spark, run_dir(spark, "test_upsert_stop_whole"))
+    whole.merge(ratings, 1)
+    for rerun, rest in ((ratings, None), (second, first)):
+        table = LatestRatings(spark, run_dir(spark, "test_upsert_stop"))
+        with monkeypatch.context() as patch:
+            patch.setattr(table.latest, "merge", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
+            with pytest.raises(KeyboardInterrupt):
+                table.merge(ratings if rest is None else rest)
+        table.merge(rerun)
+        assert_same_rows(table.read().collect(), whole.read().collect())

@@ -111,3 +111,30 @@ def test_hourly_counts_in_one_batch_equal_closed_batch_windows(spark, odd, tmp_p
     )
     assert expected.count() > 0
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_replayed_batch_after_a_stop_between_table_and_checkpoint(spark, odd, tmp_path, monkeypatch):
+    source = _split_files(spark, odd, "ratings", tmp_path, parts=2)
+    args = {"source_path": source, **_run_args(spark, "replay")}
+    merge = jobs.VersionedTable.merge
+
+    def merge_and_stop(self, updates, version):
+        merge(self, updates, version)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs.VersionedTable, "merge", merge_and_stop)
+        with pytest.raises(Exception, match="stopped"):
+            jobs.streaming_rating_histogram(spark, odd, **args)
+    got = jobs.streaming_rating_histogram(spark, odd, **args)
+    assert_same_rows(got.collect(), summaries.rating_histogram(read_table(spark, odd, "ratings")).collect())
+
+
+def test_second_call_with_the_same_output_folder_adds_new_rows(spark, odd, tmp_path):
+    ratings = read_table(spark, odd, "ratings")
+    source, out = str(tmp_path / "in"), f"{run_dir(spark, 'grow')}/out"
+    ratings.where("user_id % 2 = 0").write.parquet(source)
+    jobs.streaming_ratings_ingest(spark, odd, out_dir=out, source_path=source)
+    ratings.where("user_id % 2 = 1").write.mode("append").parquet(source)
+    got = jobs.streaming_ratings_ingest(spark, odd, out_dir=out, source_path=source)
+    assert_same_rows(got.collect(), ingest_ratings(ratings)[0].collect())
