@@ -30,6 +30,7 @@ TREES = 20
 DEPTH = 4  # signature values that texts of a crowded region share; one less elsewhere
 CROWD = 100  # texts in a region, or groups that meet there, from which on it is crowded
 BLOCK = 256  # texts of a block
+MEETINGS = 2  # regions that a pair shares; of pairs with a similarity of 0.85 one in 100,000 shares fewer
 VALUES = TREES * DEPTH
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -238,8 +239,10 @@ def link_near_duplicates(
         present.toDF("region", "ga").join(present.toDF("region", "gb"), "region").where("ga < gb")
         .join(quiet.toDF("region", "a", "ga"), ["region", "ga"])
         .join(quiet.toDF("region", "b", "gb"), ["region", "gb"])
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("met"))
+        .where(F.col("met") >= MEETINGS)
         .select("a", "b")
-        .distinct()
     )
     links = links.union(confirmed(pairs, "rest"))
     if not crowded.isEmpty():
