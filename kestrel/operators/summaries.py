@@ -267,3 +267,13 @@ def station_temperature_range(obs: DataFrame) -> DataFrame:
         (max_f - min_f).alias("spread_f"),
         "n_days",
     )
+
+
+def station_yearly_extremes(obs: DataFrame) -> DataFrame:
+    """Per station and calendar year: lowest TMIN and highest TMAX that passed quality control, in Fahrenheit."""
+    rows = obs.where(F.col("value").isNotNull() & F.col("q_flag").isNull() & F.col("kind").isin("TMIN", "TMAX"))
+    year = F.substring("obs_date", 1, 4).cast("int")
+    return rows.groupBy("station_id", year.alias("year")).agg(
+        tenths_c_to_f(F.min(F.when(F.col("kind") == "TMIN", F.col("value")))).alias("min_f"),
+        tenths_c_to_f(F.max(F.when(F.col("kind") == "TMAX", F.col("value")))).alias("max_f"),
+    )

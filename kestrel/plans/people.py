@@ -75,6 +75,11 @@ def station_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.station_temperature_range(read_table(spark, data_dir, "observations"))
 
 
+def station_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest minimum and highest maximum temperature per station and calendar year, quality-controlled."""
+    return summaries.station_yearly_extremes(read_table(spark, data_dir, "observations"))
+
+
 def approx_station_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile of daily TMAX per station, in Fahrenheit."""
     return sketches.approx_station_percentiles(read_table(spark, data_dir, "observations"))
@@ -127,6 +132,14 @@ SELECT station_id, min(temp_f) FILTER (WHERE kind = 'TMIN') AS min_f, max(temp_f
        count(DISTINCT obs_date) AS n_days
 FROM r GROUP BY station_id
 """
+STATION_YEARLY_EXTREMES_SQL = """
+SELECT station_id, CAST(substr(obs_date, 1, 4) AS INTEGER) AS year,
+       min(value) FILTER (WHERE kind = 'TMIN') * 0.1 * 1.8 + 32 AS min_f,
+       max(value) FILTER (WHERE kind = 'TMAX') * 0.1 * 1.8 + 32 AS max_f
+FROM observations
+WHERE value IS NOT NULL AND q_flag IS NULL AND kind IN ('TMIN', 'TMAX')
+GROUP BY ALL
+"""
 INGEST_OBSERVATIONS_SQL = """
 SELECT station_id, CAST(strptime(obs_date, '%Y%m%d') AS DATE) AS obs_date, kind, value,
        CASE WHEN kind IN ('TMIN', 'TMAX', 'TAVG') THEN CAST(value AS DOUBLE) * 0.1 * 1.8 + 32 END AS temp_f,

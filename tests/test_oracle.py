@@ -55,6 +55,7 @@ CASES = [
     (people.station_min_temp, people.STATION_MIN_TEMP_SQL, False),
     (people.station_max_temp, people.STATION_MAX_TEMP_SQL, False),
     (people.station_temperature_range, people.STATION_TEMPERATURE_RANGE_SQL, False),
+    (people.station_yearly_extremes, people.STATION_YEARLY_EXTREMES_SQL, False),
     (people.station_monthly_means, people.STATION_MONTHLY_MEANS_SQL, False),
     (people.ingest_observations, people.INGEST_OBSERVATIONS_SQL, False),
     (text.word_count_raw, text.WORD_COUNT_RAW_SQL, False),
