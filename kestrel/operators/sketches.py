@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.measures import tenths_c_to_f
 from kestrel.operators.summaries import valid_ratings
 from kestrel.operators.words import word_tokens_of
-from kestrel.session import shared_dir
 
 
 def approx_distinct_raters(ratings: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -52,52 +50,21 @@ def approx_station_percentiles(obs: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def _frequent_items(counters: int):
-    """A Misra-Gries summary per task over batches of tokens.
+def approx_top_words(lines: DataFrame, k: int = 200, counters: int = 2000, line_col: str = "line") -> DataFrame:
+    """Approximate most frequent words in one pass, ``k`` at most.
 
-    Each Arrow batch is counted exactly, merged into the summary, and the
-    summary is cut back to ``counters`` entries by subtracting the
-    (counters+1)-th largest count.  Counts are underestimates by at most
-    (tokens seen) / (counters + 1).  The task also reports how many tokens it
-    saw, in a row whose word is null.
+    With N tokens, an estimate is above the true count by at most
+    N / (counters + 1).  Every returned word truly occurs at least N / 1000
+    times, and by default every word with more than N / 100 is returned.
     """
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            words = batch["word"]
-            seen += len(words)
-            summary = summary.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"word": summary.index.astype(object), "n": summary.values.astype("int64")})
-        yield out
-        yield pd.DataFrame({"word": [None], "n": [seen]})
-
-    return run
-
-
-def approx_top_words(lines: DataFrame, k: int = 20, counters: int = 2000, line_col: str = "line") -> DataFrame:
-    """Approximate most frequent words in one pass.
-
-    Tokens are produced in the JVM; each task keeps a Misra-Gries summary of
-    ``counters`` entries; the summaries are merged by summing per word.  With N
-    tokens, each merged count is below the true count by at most
-    N / (counters + 1).  Words whose merged count is below N / 1000 are
-    dropped, so every returned word truly occurs at least that often.
-    """
-    tokens = word_tokens_of(lines, line_col)
-    shared_dir(lines.sparkSession)
-    # The summaries hold at most ``counters`` rows per task; checkpointing them
-    # keeps the scan of the lines to a single pass.
-    summaries = tokens.mapInPandas(_frequent_items(counters), "word string, n long").checkpoint(eager=True)
-    total = summaries.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
-    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("approx_n"))
+    tracked = 4 * counters  # the sketch is off by at most 3.5 N / tracked
+    found = word_tokens_of(lines, line_col).agg(
+        F.count("*").alias("total"), F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top")
+    )
+    least = F.col("total") * (1 / 1000 + 1 / (counters + 1))
     return (
-        merged.where(F.col("approx_n") >= F.lit(total / 1000.0))
+        found.select("total", F.inline("top"))
+        .where(F.col("count") >= least)
+        .select(F.col("item").alias("word"), F.col("count").alias("approx_n"))
         .orderBy(F.desc("approx_n"), "word")
-        .limit(k)
-        .select("word", "approx_n")
     )

@@ -37,7 +37,7 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return words.top_words(_lines(spark, data_dir), k)
 
 
-def approx_top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def approx_top_words(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
     """Approximate most frequent words from a one-pass, bounded-memory summary."""
     return sketches.approx_top_words(_lines(spark, data_dir), k)
 

@@ -8,7 +8,7 @@ import uuid
 
 from kestrel.operators import explore, warehouse
 from kestrel.session import run_dir
-from kestrel.sources.layout import save_bucketed
+from kestrel.sources.layout import bucket_count, save_bucketed
 from kestrel.sources.schemas import WAREHOUSE_TABLES
 from kestrel.sources.tables import load_tables, read_table
 
@@ -104,22 +104,27 @@ def lineitems_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_orders_and_lines(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 16, prefix: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int | None = None, prefix: str | None = None
 ) -> dict[str, DataFrame]:
     """Writes orders and lineitem bucketed on the order key; returns both, read back through the catalog.
 
     The tables are registered as ``<prefix>_orders`` and ``<prefix>_lineitem``
-    (a fresh prefix per call by default) over folders under ``out_dir``.
+    (a fresh prefix per call by default) over folders under ``out_dir``.  The
+    number of buckets follows the size of lineitem unless given.
     """
     out = out_dir or run_dir(spark, "bucketed_warehouse")
     prefix = prefix or f"kestrel_{uuid.uuid4().hex[:12]}"
+    orders, lines = read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "lineitem")
+    buckets = buckets or bucket_count(lines)
     return {
-        "orders": save_bucketed(read_table(spark, data_dir, "orders"), f"{prefix}_orders", f"{out}/orders", "o_orderkey", buckets),
-        "lineitem": save_bucketed(read_table(spark, data_dir, "lineitem"), f"{prefix}_lineitem", f"{out}/lineitem", "l_orderkey", buckets),
+        "orders": save_bucketed(orders, f"{prefix}_orders", f"{out}/orders", "o_orderkey", buckets),
+        "lineitem": save_bucketed(lines, f"{prefix}_lineitem", f"{out}/lineitem", "l_orderkey", buckets),
     }
 
 
-def lineitems_with_orders_bucketed(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 16) -> DataFrame:
+def lineitems_with_orders_bucketed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Every line joined to its order, after laying both tables out in buckets on the order key.
 
     Same rows as ``lineitems_with_orders``; the join itself shuffles neither

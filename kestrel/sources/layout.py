@@ -15,6 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+LEAST_BUCKETS = 16
+
+
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for ``df``: as many as Spark scans it in partitions, so a bucket grows no larger than one of those."""
+    return max(LEAST_BUCKETS, df.rdd.getNumPartitions())
+
+
 def save_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
     """Writes ``df`` at ``path`` in ``buckets`` buckets on ``key`` and registers it as ``table``.
 

@@ -5,13 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import deque
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.operators import graph, similarity, summaries, warehouse, words
+from kestrel.operators import graph, learning, similarity, summaries, warehouse, words
+from kestrel.plans import ratings
+from kestrel.plans import warehouse as warehouse_jobs
+from kestrel.sources.sinks import read_latest
 
-from .conftest import assert_same_rows
+from .conftest import assert_same_rows, duck_rows
 
 RATINGS = "user_id bigint, movie_id bigint, rating double, rated_at timestamp"
 T0 = dt.datetime(2020, 1, 1)
@@ -172,11 +176,47 @@ def test_domestic_requires_same_nation(spark):
 
 
 def test_similarity_writer_orders_pairs(spark, tmp_path):
+    def saved(folder):
+        return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
+
     sims = spark.createDataFrame([(3, 4, 0.5, 2), (1, 9, 1.0, 1), (1, 2, 0.9, 3)], "movie_a bigint, movie_b bigint, score double, strength bigint")
     back = spark.read.parquet(similarity.write_similarities(sims, str(tmp_path / "p"))).collect()
     assert sorted((r.movie_a, r.movie_b) for r in back) == [(1, 2), (1, 9), (3, 4)]
     folder = similarity.write_similarities(sims, str(tmp_path / "t"), fmt="text")
-    assert sorted(r.value for r in spark.read.text(folder).collect()) == ["1 2 0.9 3", "1 9 1.0 1", "3 4 0.5 2"]
+    assert saved(folder) == ["1 2 0.9 3", "1 9 1.0 1", "3 4 0.5 2"]
+
+
+def test_export_run_twice_reads_as_the_similarities(spark, sf001, tmp_path):
+    for _ in range(2):
+        best = ratings.similarity_export(spark, sf001, str(tmp_path), min_score=0.9, min_strength=5)
+    sql = ratings.SIMILARITY_EXPORT_SQL.replace("score > 0.97 AND strength > 1000", "score > 0.9 AND strength > 5")
+    expected = duck_rows(sf001, sql)
+    assert expected
+    assert_same_rows(best.collect(), expected, ordered=True)
+    assert_same_rows(read_latest(spark, str(tmp_path)).collect(), ratings.movie_similarities(spark, sf001).collect())
+
+
+def test_preview_shows_the_first_lines(spark, sf001):
+    sql = """SELECT l_orderkey, l_linenumber, l_quantity, l_extendedprice, l_discount, l_tax
+             FROM lineitem ORDER BY l_orderkey, l_linenumber LIMIT 15"""
+    assert_same_rows(warehouse_jobs.table_preview(spark, sf001).collect(), duck_rows(sf001, sql), ordered=True)
+
+
+def test_reports_are_sorted(spark, sf001):
+    discounts = [r.max_discount for r in warehouse_jobs.nation_max_discount(spark, sf001).collect()]
+    prices = [(r.min_price, r.max_price) for r in warehouse_jobs.nation_price_range(spark, sf001).collect()]
+    nations = [r.n_name for r in warehouse_jobs.suppliers_by_nation(spark, sf001).collect()]
+    assert discounts and discounts == sorted(discounts, reverse=True)
+    assert prices and prices == sorted(prices, reverse=True)
+    assert nations and nations == sorted(nations)
+
+
+def test_factor_model_takes_ids_beyond_32_bits(spark):
+    rows = [(2**40 + u, 2**35 + m, float(1 + (u + m) % 5)) for u in range(12) for m in range(8) if (u * m) % 3]
+    model = learning.train_als(_ratings(spark, rows), rank=2, iterations=2)
+    assert sorted(r.u_idx for r in model.users.collect()) == list(range(len({u for u, _, _ in rows})))
+    found = model.recommend(3).collect()
+    assert {r.user_id for r in found} == {u for u, _, _ in rows} and {r.movie_id for r in found} <= {m for _, m, _ in rows}
 
 
 def test_clean_ascii_and_fahrenheit(spark):

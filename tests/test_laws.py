@@ -99,13 +99,11 @@ def test_approx_top_words_guarantees(spark, sf001):
     lines = read_table(spark, sf001, "book_lines")
     exact = {r.word: r.n for r in words.word_count_normalized(lines, ascii_only=False).collect()}
     total = sum(exact.values())
-    assert 0 < len(got) <= 20
+    assert got
     for word, approx_n in got:
         assert exact[word] >= total / 1000
         assert abs(approx_n - exact[word]) <= total / 1000
-    heavy = [w for w, n in exact.items() if n > total / 100]
-    if len(heavy) <= 20:
-        assert set(heavy) <= {w for w, _ in got}
+    assert {w for w, n in exact.items() if n > total / 100} <= {w for w, _ in got}
     assert [n for _, n in got] == sorted([n for _, n in got], reverse=True)
 
 

@@ -30,6 +30,7 @@ RELATIONAL = [
     people.station_temperature_range,
     text.word_count_normalized,
     text.top_words,
+    text.approx_top_words,
     graph.hero_degrees,
     graph.most_popular_hero,
     graph.least_popular_heroes,
