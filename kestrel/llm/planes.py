@@ -31,6 +31,7 @@ from kestrel.llm.tokens import encoder, share_tokenizer
 MAGIC = b"KTPLANE1"
 BLOCK_IDS = 1 << 16
 DOCUMENT_END = 0
+NO_ID = -(1 << 63)  # stands for a missing document id
 _TAIL = Struct("<3q8s")
 
 
@@ -117,8 +118,8 @@ def write_token_files(
     The list has ``file``, ``first`` (its smallest document id), ``documents``,
     ``tokens`` and ``start``, the ids in all files before it.  It is itself
     stored under ``folder``, and only files that it names belong to the output.
-    Ids are whole numbers and not null.  Rows with equal ids stay in one file, in
-    any order; an empty table gives an empty list.
+    Ids are whole numbers; rows without one come first.  Rows with equal ids stay
+    in one file, in any order; an empty table gives an empty list.
     """
     spark = df.sparkSession
     shared = share_tokenizer(spark, tokenizer)
@@ -128,7 +129,7 @@ def write_token_files(
         end = np.array([DOCUMENT_END], dtype="<u4").tobytes()
         writer = None
         for batch in batches:
-            ids, texts = batch.columns
+            ids, texts = batch.column(0).fill_null(NO_ID), batch.column(1)
             if writer is None and batch.num_rows:
                 first, (file, out) = ids[0].as_py(), create_file(f"{folder}/tokens", ".planes")
                 writer = PlaneWriter(out)
@@ -177,6 +178,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
 def _rows(doc_ids: np.ndarray, start: int, held: list[bytes]) -> pa.RecordBatch:
     lengths = np.array([len(x) // 4 for x in held], dtype=np.int64)
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc_ids), pa.array(start + np.cumsum(lengths) - lengths), pa.array(lengths), pa.array(held, pa.binary())],
+        [pa.array(doc_ids, mask=doc_ids == NO_ID), pa.array(start + np.cumsum(lengths) - lengths), pa.array(lengths), pa.array(held, pa.binary())],
         ["id", "start", "n_tokens", "ids"],
     )

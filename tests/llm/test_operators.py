@@ -221,6 +221,20 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert set(got) == set(range(0, len(own), 20)) and hits >= 0.9 * 10 * len(got)
 
 
+def test_rows_without_an_id_are_kept(spark):
+    text = "one two three four five six"
+    docs = spark.createDataFrame([(None, text), (None, None), (3, text), (4, "")], "doc_id long, text string")
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.col("text").alias("html"))
+    for result in (
+        pack_documents(docs), shard_by_bytes(docs), remove_repeats(docs), find_private_data(docs), link_near_duplicates(docs),
+        read_token_files(write_token_files(docs, run_dir(spark, "test_no_id"))),
+        read_records(archive_pages(pages, run_dir(spark, "test_no_id"))),
+    ):
+        assert Counter(r["id"] for r in result.select("id").collect()) == Counter([None, None, 3, 4])
+    items = spark.createDataFrame([(1, text), (None, text)], "item_id long, text string")
+    assert Counter(r["id"] for r in find_leaks(docs, items).collect()) == Counter([None, 3])
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = _docs(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
