@@ -90,8 +90,9 @@ def link_near_duplicates(
     Returns ``id``, ``n_shingles`` and ``component_id``, the smallest id that is
     reachable over links, a text's own included.  A-Z count as a-z.  A text of
     fewer words is one shingle; null texts and texts without words are linked
-    with nothing.  Equal sets are always linked.  Ids are whole numbers, unique
-    and not null; other columns are ignored.
+    with nothing.  Equal sets are always linked.  Ids are unique whole numbers; a
+    row without one gets the ``component_id`` of an equal text that has an id, or
+    none.  Other columns are ignored.
     """
     spark = df.sparkSession
     folder = run_dir(spark, "near")
@@ -122,7 +123,7 @@ def link_near_duplicates(
     # Equal sets are one node, named by its smallest id.
     same = ["s1", "s2"]
     nodes = keep(
-        signed.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("signature").alias("signature")),
+        signed.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("signature").alias("signature")),
         "nodes",
     )
 
@@ -235,8 +236,11 @@ def link_near_duplicates(
     crowded, quiet = members.where("crowded"), members.where("not crowded").select("region", "id", "grp")
 
     present = quiet.select("region", "grp").distinct()
+    meets = keep(present.toDF("region", "ga").join(present.toDF("region", "gb"), "region").where("ga < gb"), "meets")
+    # Two texts that share enough regions are in groups that do, so most groups part before their texts are listed.
+    often = meets.groupBy("ga", "gb").agg(F.count("*").alias("met")).where(F.col("met") >= MEETINGS).drop("met")
     pairs = (
-        present.toDF("region", "ga").join(present.toDF("region", "gb"), "region").where("ga < gb")
+        meets.join(often, ["ga", "gb"])
         .join(quiet.toDF("region", "a", "ga"), ["region", "ga"])
         .join(quiet.toDF("region", "b", "gb"), ["region", "gb"])
         .groupBy("a", "b")
