@@ -115,6 +115,10 @@ def shard_by_bytes(
         F.crc32(F.encode(content, "UTF-8")).alias("text_crc32"),
         F.xxhash64(content).alias("group"),
     )
+    # The texts are read once; everything after works on these few bytes a row.
+    folder = run_dir(spark, "sharding")
+    rows.write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
     groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     total = groups.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     bundles = shards * BUNDLES_PER_SHARD
@@ -137,15 +141,14 @@ def shard_by_bytes(
         return F.broadcast(spark.createDataFrame(named, f"{key} long, {key}_homes array<int>"))
 
     own = F.get("group_homes", F.pmod(F.xxhash64("id"), F.size("group_homes")).cast("int"))
-    path = run_dir(spark, "sharding")
     (
         rows.withColumn("bundle", bundle.cast("long"))
         .join(lookup(1, "group"), "group", "left")
         .join(lookup(0, "bundle"), "bundle", "left")
         .select("id", "size", "text_crc32", F.coalesce(own, F.get("bundle_homes", F.lit(0))).alias("shard"))
-        .write.parquet(path)
+        .write.parquet(f"{folder}/placed")
     )
-    return number_within(spark.read.parquet(path), "shard", "slot")
+    return number_within(spark.read.parquet(f"{folder}/placed"), "shard", "slot")
 
 
 def number_within(df: DataFrame, group: str, out: str) -> DataFrame:
