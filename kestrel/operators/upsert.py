@@ -2,12 +2,12 @@
 
 Storage under the table folder:
   versions/m<id>-<tag>/  distinct valid rating rows first seen in merge <id>
-  latest/v<n>-<tag>/     snapshots of one row per (user_id, movie_id)
+  latest/                one row per (user_id, movie_id), a ``VersionedTable``
 
 A merge stores only rows not already stored (an anti-join on whole rows), so
 merging the same input again, in any order or batching, adds nothing.  It then
 re-aggregates only the (user_id, movie_id) keys that gained a version and
-replaces those rows in a new snapshot of the latest table: the version with
+replaces those rows in the latest table, writing no others: the version with
 the greatest ``rated_at`` wins (the larger rating on a tie), so a late row
 never replaces a newer one, and ``n_versions`` counts the stored versions.
 Replaying a merge after a stop recomputes the same rows and leaves the same

@@ -8,15 +8,15 @@ reader sees, and a rerun publishes a new snapshot with the same rows, so the
 table reads the same.  Nothing is removed: pruning old snapshots is left to
 whoever owns the storage.
 
-``VersionedTable`` is a keyed table kept this way: snapshot n is snapshot n-1
-with the changed rows replaced, and a merge whose number is already committed
-(a replay after a restart) writes nothing.
+``VersionedTable`` is a keyed table kept by merges.  A merge writes only the
+changed rows, readers take each key's newest row, and the whole table is written
+anew only once the changes outweigh it.  A merge whose number is already
+committed (a replay after a restart) writes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +96,15 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 class VersionedTable:
-    """A keyed table maintained by merges, stored as committed snapshots."""
+    """A keyed table maintained by merges.
+
+    Storage under the table folder:
+      change<n>-<tag>/  rows that merge n added or replaced
+      whole<n>-<tag>/   the table as merge n left it
+    """
+
+    MOST_CHANGES = 100  # folders of changes that a reader combines before the table is written as a whole
+    MERGED_BY = "_merged_by"
 
     def __init__(self, spark: SparkSession, path: str, keys):
         self.spark = spark
@@ -104,34 +112,48 @@ class VersionedTable:
         self.keys = list(keys)
 
     def committed_versions(self) -> list[int]:
-        return [number for number, _ in _snapshots(self.spark, self.path)]
+        return [number for number, _ in _snapshots(self.spark, self.path, "change")]
 
     def latest_version(self):
         versions = self.committed_versions()
         return versions[-1] if versions else None
 
+    def _folders(self) -> list[str]:
+        """What the table consists of: the newest whole copy, if any, and the changes since, oldest first."""
+        whole = _snapshots(self.spark, self.path, "whole")[-1:]
+        since = whole[0][0] if whole else -1
+        changes = [x for x in _snapshots(self.spark, self.path, "change") if x[0] > since]
+        return [folder for _, folder in whole + changes]
+
+    def _newest_rows(self, folders: list[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*folders)
+        if len(folders) == 1:
+            return rows
+        others = [c for c in rows.columns if c not in self.keys]
+        # Null keys are a group of their own here, as in the aggregates that feed such tables.
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), self.MERGED_BY).alias("_newest"))
+        return newest.select(*(c if c in self.keys else F.col("_newest")[c].alias(c) for c in rows.columns))
+
     def read(self, empty_schema=None) -> DataFrame | None:
-        """The newest committed snapshot; before the first merge, an empty table of ``empty_schema`` (or None)."""
-        folder = latest_snapshot(self.spark, self.path)
-        if folder is None:
+        """The table after the newest merge; before the first one, an empty table of ``empty_schema`` (or None)."""
+        folders = self._folders()
+        if not folders:
             return None if empty_schema is None else self.spark.createDataFrame([], empty_schema)
-        return self.spark.read.parquet(folder)
+        return self._newest_rows(folders).drop(self.MERGED_BY)
 
     def merge(self, updates: DataFrame, version: int) -> None:
-        """Commit snapshot ``version``: the previous snapshot with the rows of ``updates`` replacing same-key rows.
+        """Commit merge ``version``: the rows of ``updates``, one per key, replace rows with the same keys.
 
-        Does nothing when ``version`` is already committed, so a replayed merge
-        cannot apply its rows twice.
+        Versions rise from merge to merge.  Does nothing when ``version`` is
+        already committed, so a replayed merge cannot apply its rows twice.
         """
-        snapshots = _snapshots(self.spark, self.path)
-        if any(number == version for number, _ in snapshots):
+        if version in self.committed_versions():
             return
-        previous = [folder for number, folder in snapshots if number < version]
-        snapshot = updates
-        if previous:
-            old = self.spark.read.parquet(previous[-1])
-            keys = updates.select(*[F.col(k).alias(f"__key_{k}") for k in self.keys])
-            # Keys may be null (a null group is a group of its own): match null-safely.
-            same_key = reduce(lambda a, b: a & b, [old[k].eqNullSafe(keys[f"__key_{k}"]) for k in self.keys])
-            snapshot = old.join(keys, same_key, "left_anti").unionByName(updates)
-        publish(snapshot, self.path, number=version)
+        publish(updates.withColumn(self.MERGED_BY, F.lit(version).cast("long")), self.path, number=version, prefix="change")
+        base, *changes = self._folders()
+        if changes and (len(changes) >= self.MOST_CHANGES or sum(map(self._bytes, changes)) > self._bytes(base)):
+            publish(self._newest_rows([base, *changes]), self.path, number=version, prefix="whole")
+
+    def _bytes(self, folder: str) -> int:
+        fs, hpath, _ = _fs_and_path(self.spark, folder)
+        return fs.getContentSummary(hpath).getLength()

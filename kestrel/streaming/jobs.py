@@ -6,9 +6,8 @@ job keeps its progress and operator state in a checkpoint folder; restarting
 with the same checkpoint resumes after the last committed batch.
 
 Running summaries are streaming aggregations in ``update`` mode.  Each
-micro-batch's changed keys are merged into a ``VersionedTable`` as the snapshot
-numbered after the batch, and a replayed batch finds its snapshot committed
-and writes nothing, so every row is counted once however the stream is cut
+micro-batch's changed keys are merged into a ``VersionedTable`` under the
+batch's number, and a replayed batch finds its merge committed and writes nothing, so every row is counted once however the stream is cut
 into batches or restarted.  Append-only outputs use the file sink, whose
 commit log gives the same exactly-once guarantee.
 

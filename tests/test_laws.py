@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from kestrel.operators import learning as L
@@ -13,7 +14,7 @@ from kestrel.operators import warehouse as domestic
 from kestrel.operators.upsert import LatestRatings
 from kestrel.plans import learning, people, ratings, text, warehouse
 from kestrel.session import run_dir
-from kestrel.sources.sinks import committed_snapshots, read_latest
+from kestrel.sources.sinks import VersionedTable, committed_snapshots, read_latest
 from kestrel.sources.tables import read_table
 
 from .conftest import assert_same_rows, duck_rows
@@ -298,3 +299,25 @@ def test_upsert_repairs_a_merge_stopped_before_the_latest_table(spark, odd, monk
                 table.merge(ratings if rest is None else rest)
         table.merge(rerun)
         assert_same_rows(table.read().collect(), whole.read().collect())
+
+
+def test_merges_write_changed_rows_and_read_the_newest(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), ["k"])
+    table.merge(spark.range(20000).selectExpr("id as k", "uuid() as v"), 1)
+    expected = dict(table.read().collect())
+    for version in range(2, 5):
+        # One key is null, one is new, and one changes every time.
+        rows = [(None, f"n{version}"), (7, f"s{version}"), (20000 + version, "new")]
+        table.merge(spark.createDataFrame(rows, "k long, v string"), version)
+        table.merge(spark.createDataFrame([(7, "replayed")], "k long, v string"), version)
+        expected |= dict(rows)
+    assert sorted(map(str, table.read().collect())) == sorted(str(Row(k=k, v=v)) for k, v in expected.items())
+    assert not committed_snapshots(spark, table.path, "whole")
+    assert [spark.read.parquet(f).count() for _, f in committed_snapshots(spark, table.path, "change")] == [20000, 3, 3, 3]
+
+    # Changes that outweigh the table are folded into a new whole copy, which later merges build on.
+    table.merge(spark.range(30000).selectExpr("id as k", "uuid() as v"), 5)
+    assert [n for n, _ in committed_snapshots(spark, table.path, "whole")] == [5]
+    table.merge(spark.createDataFrame([(7, "last")], "k long, v string"), 6)
+    assert table.read().count() == 30001
+    assert table.read().where("k = 7").first().v == "last"
