@@ -32,9 +32,23 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Of rows that share an id, or have none, equal texts stay once; a text without
+    an id goes if a document with an id has it, too.
+    """
     linked = link_near_duplicates(docs)
-    return docs.join(linked.where("id > component_id").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    kept = docs.join(linked.where("id > component_id").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    shared = linked.groupBy("id").count().where("count > 1 or id is null").select(F.col("id").alias("_id"))
+    if shared.isEmpty():
+        return kept.select(docs.columns)
+    # Few rows as a rule, so only these are compared by their texts.
+    same_id = F.col("doc_id").eqNullSafe(F.col("_id"))
+    single = kept.join(shared, same_id, "left_anti")
+    several = kept.join(shared, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
+    named = docs.where("doc_id is not null").select(F.col("text").alias("_text"))
+    without = several.where("doc_id is null").join(named, F.col("text") == F.col("_text"), "left_anti")
+    return single.union(several.where("doc_id is not null")).union(without).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,3 +42,13 @@ def test_only_clean_documents_are_packed(spark, tmp_path):
 def test_an_empty_corpus_gives_no_windows(spark, tmp_path):
     _save(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_repeated_rows_and_rows_without_an_id_stay_once(spark, tmp_path):
+    texts = [" ".join(f"{word}{i}" for i in range(30)) for word in "abcd"]
+    ids = [(1, 0), (1, 0), (2, 0), (3, 1), (None, 1), (None, 2), (None, 2), (4, 3), (5, None), (6, None)]
+    rows = [(i, None if t is None else texts[t], None, None, 0, "x", "y") for i, t in ids]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert kept.columns == [c.split()[0] for c in SCHEMA.split(", ")]
+    expected = [(1, texts[0]), (3, texts[1]), (None, texts[2]), (4, texts[3]), (5, None), (6, None)]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, expected))
