@@ -26,11 +26,11 @@ from kestrel.session import run_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-TREES = 20
+TREES = 26
 DEPTH = 4  # signature values that texts of a crowded region share; one less elsewhere
 CROWD = 100  # texts in a region, or groups that meet there, from which on it is crowded
 BLOCK = 256  # texts of a block
-MEETINGS = 2  # regions that a pair shares; of pairs with a similarity of 0.85 one in 100,000 shares fewer
+MEETINGS = 2  # regions that a pair shares; of pairs with a similarity of 0.8 at most one in 46,000 shares fewer
 VALUES = TREES * DEPTH
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 

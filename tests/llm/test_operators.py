@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from kestrel.llm.languages import fit_languages, predict_language
 from kestrel.llm.leaks import find_leaks
-from kestrel.llm.near import link_near_duplicates, linked_to
+from kestrel.llm.near import DEPTH, MEETINGS, link_near_duplicates, linked_to, region_keys, signatures
 from kestrel.llm.packing import fill_windows, pack_documents
 from kestrel.llm.planes import read_token_files, write_token_files
 from kestrel.llm.private import find_private_data, redact
@@ -189,6 +189,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(own[i]), root[i]) for i in range(len(texts))}
 
 
+def test_pairs_at_the_limit_share_enough_crowded_regions():
+    # Pairs of sets with a similarity of 0.8: 80 common hashes and 10 of each one's own.
+    pairs, missed = 40_000, 0
+    rng = np.random.default_rng(17)
+    for _ in range(0, pairs, 4000):
+        drawn = rng.integers(0, 1 << 64, size=(4000, 100), dtype=np.uint64)
+        sets = np.stack([drawn[:, :90], np.delete(drawn, range(80, 90), axis=1)], axis=1)
+        _, found = signatures(np.repeat(np.arange(8000), 90), sets.ravel())
+        keys = region_keys(found, DEPTH)
+        missed += int(((keys[::2] == keys[1::2]).sum(axis=1) < MEETINGS).sum())
+    assert missed <= 4  # one in 10,000
+
+
 def test_blocks_link_over_several_steps():
     sets = [np.arange(i, i + 100, dtype=np.uint64) for i in (0, 5, 10, 15, 500)]
     assert linked_to(sets, 0.9).tolist() == [0, 0, 0, 0, 4]
