@@ -1,15 +1,14 @@
-"""Passages that occur more than once in a corpus, by relative Lempel-Ziv parsing.
+"""Passages that occur more than once in a corpus, by content-defined blocks and window hashes.
 
-Every text is parsed into factors against reference blocks cut from the whole
-corpus.  Blocks are cut by content: a window of ``size`` words belongs to the
+Every text is cut into blocks by its content: a window of ``size`` words belongs to the
 word group in it with the smallest hash (its anchor), so equal windows have
 equal anchors wherever they stand, and a block is the stretch of windows that
 share one.  Blocks are indexed by anchor, and a text's own blocks are looked up
 there:
 
-- a block that occurs again as a whole is a long factor, and all its windows repeat;
-- where a factor ends, only part of a block may repeat.  Such blocks, one of
-  each kind, are compared window by window.
+- a block that occurs again as a whole repeats with all its windows;
+- of any other block only a part may repeat.  Such blocks, one of each kind, are
+  compared window by window.
 
 Together this finds every repeated window, though only a small part of all
 windows is ever shuffled.
