@@ -1,8 +1,8 @@
-"""Near-duplicate texts through an LSH forest of MinHash signatures.
+"""Near-duplicate texts through hashed bands of MinHash signatures.
 
-Each text's signature is read in several orders, one per tree.  Texts that share
-a prefix of an order lie in one region of that tree and are candidates.  The
-depth of a prefix adapts to its region: a crowded region is split by one more value.
+Each text's signature is cut into bands, one per tree.  Texts that share the first
+values of a band lie in one region of that tree and are candidates.  There are two
+depths: a crowded region is split once, by one more value.
 
 Not all pairs of a region are compared.  First every text is checked against
 the region leader that it shares most trees with, which joins most copies to
