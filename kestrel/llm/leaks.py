@@ -1,11 +1,11 @@
-"""Benchmark items that leaked into a corpus, found by size-partitioned MinHash containment.
+"""Benchmark items that leaked into a corpus, found by MinHash containment.
 
 A short item inside a long document has a tiny Jaccard similarity to it, so the
 search measures containment: an item's sketch is its smallest shingle hashes,
 and a document is a candidate when enough of them occur among all of its own
-shingles.  Items are partitioned by size; each size has its own sketch length
-and number of hits, chosen so that a contained item is missed with a chance of
-less than one in a million.  Candidates are confirmed on the items' full sets.
+shingles.  All sketches have the same length, or hold the whole item if it is
+shorter; the number of hits needed depends on the item's size, so that a contained
+item is missed with a chance of less than one in a million.  Candidates are confirmed on the items' full sets.
 """
 
 from __future__ import annotations
