@@ -20,7 +20,7 @@ LEAST_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those whose language is in doubt.
+    """Drops documents without letters, those whose language is in doubt and those in no learnt language.
 
     Without any labelled document there is nothing to judge by, and all stay.
     """
@@ -28,7 +28,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if not model.languages:
         return docs
     found = predict_language(spark, model, docs["text"])
-    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= LEAST_SCORE))
+    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= LEAST_SCORE) & found["alike"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from kestrel.llm.words import slices
 BUCKETS = 1 << 16
 TRAINING_ROWS = 5000  # labelled texts per language that the model is fitted on
 UNDETERMINED = "und"
+UNLIKE = 2  # standard deviations of an n-gram that a text's mean may differ by; texts in two learnt languages differ by one
+SHORT_TEXTS = 6  # standard errors that it may differ by besides
 
 
 @cache
@@ -47,24 +49,41 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """Log-probability of each bucket (rows) in each language (columns), and of each language."""
+    """Log-probability of each bucket (rows) in each language (columns), and of each language.
+
+    ``usual`` and ``spread`` are the mean and the standard deviation of the
+    log-probability that an n-gram of a further text in each language has.
+    """
 
     languages: list[str]
     weights: np.ndarray
     prior: np.ndarray
+    usual: np.ndarray
+    spread: np.ndarray
+
+    def classify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Most likely language, its probability, and whether the text reads like that language at all.
 
-    def classify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Most likely language and its probability; ``und`` and 0 for texts without letters."""
+        The probability only compares the learnt languages with each other, so it
+        is high for any long text.  A text is like its language if its n-grams are
+        about as likely as usual there; short texts may differ more.  Texts without
+        letters get ``und``, 0 and false.
+        """
         text, buckets = ngrams(texts)
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        alike = np.zeros(len(texts), dtype=bool)
         if len(text) and self.languages:
             first = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
-            total = np.add.reduceat(self.weights[buckets], first, axis=0, dtype=np.float64) + self.prior
+            own = np.add.reduceat(self.weights[buckets], first, axis=0, dtype=np.float64)
+            total = own + self.prior
             total -= total.max(axis=1, keepdims=True)
             chance = np.exp(total) / np.exp(total).sum(axis=1, keepdims=True)
             best[text[first]], score[text[first]] = chance.argmax(axis=1), chance.max(axis=1)
+            lang, n = best[text[first]], np.diff(np.r_[first, len(text)])
+            least = self.usual[lang] - self.spread[lang] * (UNLIKE + SHORT_TEXTS / np.sqrt(n))
+            alike[text[first]] = own[np.arange(len(first)), lang] / n >= least
         names = np.array([*self.languages, UNDETERMINED], dtype=object)
-        return names[best].tolist(), score
+        return names[best].tolist(), score, alike
 
 
 def fit_languages(
@@ -81,7 +100,7 @@ def fit_languages(
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0), dtype=np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((BUCKETS, 0), dtype=np.float32), *np.zeros((3, 0)))
     share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, rows / sizes[lang]))))
     chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
 
@@ -109,21 +128,27 @@ def fit_languages(
     counts = np.ones((BUCKETS, len(languages)))
     counts[found["bucket"], found["lang"]] += found["n"]
     prior = np.log([min(sizes[lang], rows) for lang in languages])
-    return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32), prior)
+    # An n-gram of a further text is as likely as one of these would be, had it not been counted itself.
+    seen, total = counts - 1, counts.sum(axis=0)
+    share, chance = seen / np.maximum(seen.sum(axis=0), 1), np.log(np.maximum(seen, 1) / total)
+    usual = (share * chance).sum(axis=0)
+    spread = np.sqrt((share * (chance - usual) ** 2).sum(axis=0))
+    return LanguageModel(languages, np.log(counts / total).astype(np.float32), prior, usual, spread)
 
 
 def predict_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """The language of a whole text: a struct of ``lang`` and ``score`` (0 to 1)."""
+    """The language of a whole text: a struct of ``lang``, ``score`` (0 to 1) and ``alike``, whether it reads like that language."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, alike boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        lang, score = [], []
+        lang, score, alike = [], [], []
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
         for part in slices(batch, 0):
             own = shared.value.classify(part.column(0).to_pylist())
             lang += own[0]
             score += own[1].tolist()
-        return pd.DataFrame({"lang": lang, "score": score})
+            alike += own[2].tolist()
+        return pd.DataFrame({"lang": lang, "score": score, "alike": alike})
 
     return predict(text)

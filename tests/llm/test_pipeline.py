@@ -39,6 +39,18 @@ def test_only_clean_documents_are_packed(spark, tmp_path):
     assert mended.text == private[0].replace("jo@example.org", "<EMAIL>") and mended.n_chars == len(mended.text)
 
 
+def test_long_texts_in_no_learnt_language_are_dropped(spark, tmp_path):
+    rng = random.Random(2)
+    words = {lang: ["".join(rng.choices(letters, k=5)) for _ in range(200)] for lang, letters in (("aa", "abcdefg"), ("bb", "mnopqrs"), ("cc", "bdnoxyz"))}
+    # Three made-up languages; nothing is labelled as the third one.
+    texts = [(" ".join(rng.choices(words[lang], k=n)), lang) for n in (1, 3, 10, 40, 2000) for lang in ("aa", "bb") * 10]
+    unlearnt = [(" ".join(rng.choices(words["cc"], k=n)), None) for n in (200, 2000)]
+    _save(spark, tmp_path, [*texts, *((t, None) for t, _ in texts), *unlearnt], [])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path)).select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(2 * len(texts)))
+
+
 def test_an_empty_corpus_gives_no_windows(spark, tmp_path):
     _save(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
