@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.batches import bound_batches
 from kestrel.llm.words import slices
 
 BUCKETS = 1 << 16
@@ -138,6 +139,7 @@ def fit_languages(
 
 def predict_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """The language of a whole text: a struct of ``lang``, ``score`` (0 to 1) and ``alike``, whether it reads like that language."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double, alike boolean")

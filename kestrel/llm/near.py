@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.batches import bound_batches
 from kestrel.llm.words import hash_words, mix, shingles, slices
 from kestrel.operators.graph import contract_to_stars
 from kestrel.session import run_dir
@@ -95,6 +96,7 @@ def link_near_duplicates(
     none.  Other columns are ignored.
     """
     spark = df.sparkSession
+    bound_batches(spark)
     folder = run_dir(spark, "near")
     texts = df.select(df[id_col].cast("long").alias("id"), df[text_col].alias("text"))
 

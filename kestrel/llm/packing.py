@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from kestrel.llm.batches import bound_batches
 from kestrel.llm.tokens import encoder, share_tokenizer
 
 CAPACITY = 2048
@@ -92,6 +93,7 @@ def pack_documents(
     remainder.  Repeated rows are packed like any others, an empty table gives
     no rows, and other columns are ignored.
     """
+    bound_batches(df.sparkSession)
     shared = share_tokenizer(df.sparkSession, tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18  # text at a time; numpy takes some hundred times as much memory meanwhile
 
 
 def mix(x: np.ndarray) -> np.ndarray:
