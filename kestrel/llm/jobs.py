@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.hosts import LEAST_WORDS, Rule, judge_urls, shown_words
 from kestrel.llm.languages import fit_languages, predict_language
 from kestrel.llm.leaks import find_leaks
 from kestrel.llm.near import link_near_duplicates
@@ -17,6 +18,13 @@ from kestrel.llm.vectors import nearest_vectors
 from kestrel.llm.warc import archive_pages, read_records
 from kestrel.session import run_dir, table_path
 
+URL_RULES = (
+    Rule("net", "/", "block"),
+    Rule("example.net", "/en/", "allow"),
+    Rule("example.com", "/de/", "block"),
+    Rule("org", "/fr/", "allow"),
+)
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -109,3 +117,9 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = _table(spark, data_dir, "embeddings")
     found = nearest_vectors(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allows or blocks every page's url, by rules and by how many pages of its host show next to no text."""
+    pages = _table(spark, data_dir, "pages")
+    return judge_urls(pages, URL_RULES, shown_words(pages["html"]) < LEAST_WORDS).withColumnRenamed("id", "page_id")
