@@ -277,3 +277,19 @@ def station_yearly_extremes(obs: DataFrame) -> DataFrame:
         tenths_c_to_f(F.min(F.when(F.col("kind") == "TMIN", F.col("value")))).alias("min_f"),
         tenths_c_to_f(F.max(F.when(F.col("kind") == "TMAX", F.col("value")))).alias("max_f"),
     )
+
+
+def station_anomalies(obs: DataFrame) -> DataFrame:
+    """How far each month's mean temperature lies from the station's normal for that calendar month, in Fahrenheit.
+
+    Repeated rows count once.  Every year weighs the same in a normal, which is
+    a mean over monthly means: a window over one row per station, kind and month,
+    as short as the years recorded.
+    """
+    rows = obs.where(F.col("value").isNotNull() & F.col("q_flag").isNull() & F.col("kind").isin("TMIN", "TMAX")).distinct()
+    date = F.col("obs_date")
+    months = rows.groupBy(
+        "station_id", "kind", F.substring(date, 1, 4).cast("int").alias("year"), F.substring(date, 5, 2).cast("int").alias("month")
+    ).agg(tenths_c_to_f(F.avg("value")).alias("mean_f"))
+    normal = F.avg("mean_f").over(Window.partitionBy("station_id", "kind", "month"))
+    return months.withColumn("normal_f", normal).withColumn("anomaly_f", F.col("mean_f") - F.col("normal_f"))

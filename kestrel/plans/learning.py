@@ -9,6 +9,7 @@ from kestrel.operators import ingest, learning
 from kestrel.session import run_dir
 from kestrel.sources.sinks import write_and_read, write_table
 from kestrel.sources.tables import read_table
+from kestrel.sources.text_formats import read_labeled_points
 
 
 def _points(spark, data_dir):
@@ -37,6 +38,28 @@ def linear_regression_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def regression_from_files(spark: SparkSession, path: str, seed: int = 42) -> DataFrame:
+    """Fits a line to half of the ``label,x`` lines under ``path`` and predicts all of them.
+
+    Lines with an empty field are left out.  Each other line is drawn by chance,
+    equal lines apart from each other; the drawn rows are written once, so later
+    steps and reruns of lost tasks see the same halves.  Prints the error on the
+    test half.  Without any line to learn from, predictions are null.
+    """
+    drawn = learning.valid_points(read_labeled_points(spark, path)).withColumn(
+        "split", F.when(F.rand(seed) < 0.5, "train").otherwise("test")
+    )
+    rows = write_and_read(spark, drawn, run_dir(spark, "points"))
+    train = rows.where("split = 'train'")
+    if train.isEmpty():
+        return rows.withColumn("prediction", F.lit(None).cast("double"))
+    model = learning.fit_regression(train)
+    found = rows.withColumn("prediction", F.lit(float(model.coefficients[0])) * F.col("x") + F.lit(float(model.intercept)))
+    error = found.where("split = 'test'").agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2))).first()[0]
+    print(f"Root-mean-square error on the test half: {error}")
+    return found
+
+
 def ingest_labeled_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes complete points to ``clean`` and incomplete ones, with a reason, to ``quarantine``."""
     out = out_dir or run_dir(spark, "ingest_labeled_points")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.operators import ingest, sketches, summaries
+from kestrel.operators import baskets, ingest, sketches, summaries
 from kestrel.session import run_dir
 from kestrel.sources.sinks import write_and_read, write_table
 from kestrel.sources.tables import read_table
@@ -46,6 +46,16 @@ def customer_spend_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.customer_spend_sorted(read_table(spark, data_dir, "purchases"))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that customers buy on the same day, with lift."""
+    return baskets.products_bought_together(read_table(spark, data_dir, "purchases"))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each starting month buy again in later months."""
+    return baskets.customer_retention(read_table(spark, data_dir, "purchases"))
+
+
 def ingest_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes distinct purchase lines with an amount to ``clean`` and the rest to ``quarantine``."""
     out = out_dir or run_dir(spark, "ingest_purchases")
@@ -70,6 +80,11 @@ def station_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.station_monthly_means(read_table(spark, data_dir, "observations"))
 
 
+def station_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of each month's mean temperature from the station's normal for that calendar month."""
+    return summaries.station_anomalies(read_table(spark, data_dir, "observations"))
+
+
 def station_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, from quality-controlled readings: lowest TMIN, highest TMAX, spread and days."""
     return summaries.station_temperature_range(read_table(spark, data_dir, "observations"))
@@ -163,3 +178,28 @@ FROM observations
 WHERE value IS NOT NULL AND q_flag IS NULL AND kind IN ('TMIN', 'TMAX')
 GROUP BY 1, 2
 """
+_BASKETS = "SELECT DISTINCT customer_id, CAST(purchased_at AS DATE) AS day, product_id FROM purchases WHERE amount >= 0"
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS ({_BASKETS}), held AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (
+  SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS n_baskets
+  FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.day = y.day AND x.product_id < y.product_id GROUP BY 1, 2
+)
+SELECT product_a, product_b, n_baskets, n_baskets * (SELECT count(*) FROM (SELECT DISTINCT customer_id, day FROM b)) / (ha.n * hb.n) AS lift
+FROM p JOIN held ha ON product_a = ha.product_id JOIN held hb ON product_b = hb.product_id
+"""
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', purchased_at) AS DATE) AS month FROM purchases WHERE amount >= 0),
+c AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month FROM m)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since, count(*) AS n_customers,
+       count(*) / first_value(count(*)) OVER (PARTITION BY cohort_month ORDER BY month) AS share
+FROM c GROUP BY cohort_month, month
+"""
+STATION_TEMPERATURE_ANOMALIES_SQL = """
+WITH m AS (
+  SELECT station_id, kind, CAST(substr(obs_date, 1, 4) AS INTEGER) AS year, CAST(substr(obs_date, 5, 2) AS INTEGER) AS month,
+         avg(value * 0.1 * 1.8 + 32) AS mean_f
+  FROM (SELECT DISTINCT * FROM observations WHERE value IS NOT NULL AND q_flag IS NULL AND kind IN ('TMIN', 'TMAX')) GROUP BY ALL
+), n AS (SELECT *, avg(mean_f) OVER (PARTITION BY station_id, kind, month) AS normal_f FROM m)
+SELECT *, mean_f - normal_f AS anomaly_f FROM n
+"""

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import ingest, similarity, sketches, summaries
 from kestrel.operators.learning import recommend_for_user, train_als
+from kestrel.operators.recommend import recommend_from_neighbours, search_als_parameters
 from kestrel.operators.upsert import LatestRatings
 from kestrel.session import run_dir
 from kestrel.sources.sinks import write_and_read, write_table
 from kestrel.sources.tables import read_table
+from kestrel.sources.text_formats import read_rating_lines
 
 
 def _ratings(spark, data_dir):
@@ -116,6 +118,24 @@ def movie_neighbors_top10(spark: SparkSession, data_dir: str, min_score: float =
     return similarity.neighbours_top_k(sims, min_score, min_strength, k)
 
 
+def item_based_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every user, the ``k`` best unseen movies among the neighbours of those rated."""
+    neighbours = write_and_read(spark, movie_neighbors_top10(spark, data_dir), run_dir(spark, "neighbours"))
+    return recommend_from_neighbours(_ratings(spark, data_dir), neighbours, k)
+
+
+def similarities_from_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Loads ``user::movie::rating::time`` lines and scores every pair of co-rated movies.
+
+    Complete lines with a rating of 1 to 5 go to the ``clean`` table under
+    ``out_dir``, once each, all others with a reason to ``quarantine``.
+    """
+    out = out_dir or run_dir(spark, "rating_files")
+    clean, rejected = ingest.ingest_rating_lines(read_rating_lines(spark, path))
+    write_table(rejected, f"{out}/quarantine")
+    return similarity.item_similarity(write_and_read(spark, clean, f"{out}/clean"))
+
+
 def approx_movie_similarities(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:
     """Movie-pair similarity with very active users thinned to about ``cap`` ratings each."""
     return similarity.capped_item_similarity(_ratings(spark, data_dir), cap)
@@ -170,6 +190,11 @@ def als_recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | N
     return write_and_read(spark, model.recommend(k), out)
 
 
+def als_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the factor model on each user's latest rating, for six settings of rank and regularisation."""
+    return search_als_parameters(_ratings(spark, data_dir))
+
+
 # SQL stating the same results over tables registered under their own names.
 _VALID = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IN (1, 2, 3, 4, 5)"
 
@@ -306,3 +331,20 @@ FROM movies
 APPROX_DISTINCT_RATERS_EXACT_SQL = f"""
 SELECT movie_id, count(*) AS n_rows, count(DISTINCT user_id) AS exact_users FROM ratings WHERE {_VALID} GROUP BY movie_id
 """
+_LATEST = f"""
+latest AS (
+  SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating FROM ratings WHERE {_VALID} GROUP BY user_id, movie_id
+)
+"""
+ITEM_BASED_RECOMMENDATIONS_SQL = f"""
+WITH near AS ({MOVIE_NEIGHBORS_TOP10_SQL}), {_LATEST},
+c AS (
+  SELECT l.user_id, n.neighbor_id AS movie_id, sum(n.score * l.rating) AS score, count(*) AS n_sources
+  FROM latest l JOIN near n USING (movie_id)
+  WHERE (l.user_id, n.neighbor_id) NOT IN (SELECT (user_id, movie_id) FROM latest) GROUP BY 1, 2
+), ranked AS (
+  SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id) AS INTEGER) AS rank,
+         movie_id, score, n_sources FROM c
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""

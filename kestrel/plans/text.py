@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.operators import sketches, words
+from kestrel.operators import books, sketches, words
 from kestrel.sources.tables import read_table
 
 
@@ -37,6 +37,11 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return words.top_words(_lines(spark, data_dir), k)
 
 
+def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike every two books are by the words that set them apart from others."""
+    return books.similar_books(_lines(spark, data_dir))
+
+
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
     """Approximate most frequent words from a one-pass, bounded-memory summary."""
     return sketches.approx_top_words(_lines(spark, data_dir), k)
@@ -70,3 +75,16 @@ WORD_COUNT_UNICODE_SQL = f"""
 WITH t AS (SELECT unnest({_WORD_SPLIT}) AS word FROM book_lines)
 SELECT word, count(*) AS n FROM t WHERE word <> '' GROUP BY word
 """
+SIMILAR_BOOKS_SQL = f"""
+WITH t AS (SELECT book_id, unnest({_WORD_SPLIT}) AS word FROM book_lines),
+c AS (SELECT book_id, word, count(*) AS n FROM t WHERE word <> '' GROUP BY 1, 2),
+w AS (
+  SELECT book_id, word, n * ln((SELECT count(DISTINCT book_id) FROM book_lines) / count(*) OVER (PARTITION BY word)) AS w FROM c
+), l AS (SELECT book_id, sqrt(sum(w * w)) AS l FROM w GROUP BY 1),
+p AS (
+  SELECT a.book_id AS book_a, b.book_id AS book_b, sum(a.w * b.w) AS s, count(*) AS n_shared
+  FROM w a JOIN w b ON a.word = b.word AND a.book_id < b.book_id WHERE a.w > 0 GROUP BY 1, 2
+)
+SELECT book_a, book_b, s / (la.l * lb.l) AS score, n_shared
+FROM p JOIN l la ON book_a = la.book_id JOIN l lb ON book_b = lb.book_id
+"""

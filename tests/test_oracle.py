@@ -42,6 +42,7 @@ CASES = [
     (ratings.similar_movies, ratings.SIMILAR_MOVIES_SQL, True),
     (ratings.similarity_export, ratings.SIMILARITY_EXPORT_SQL, True),
     (ratings.movie_neighbors_top10, ratings.MOVIE_NEIGHBORS_TOP10_SQL, False),
+    (ratings.item_based_recommendations, ratings.ITEM_BASED_RECOMMENDATIONS_SQL, False),
     (ratings.ingest_ratings, ratings.INGEST_RATINGS_SQL, False),
     (ratings.ingest_movies, ratings.INGEST_MOVIES_SQL, False),
     (ratings.ratings_latest_upsert, ratings.RATINGS_LATEST_UPSERT_SQL, False),
@@ -52,6 +53,9 @@ CASES = [
     (people.customer_spend, people.CUSTOMER_SPEND_SQL, False),
     (people.customer_spend_sorted, people.CUSTOMER_SPEND_SORTED_SQL, True),
     (people.ingest_purchases, people.INGEST_PURCHASES_SQL, False),
+    (people.products_bought_together, people.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    (people.customer_retention, people.CUSTOMER_RETENTION_SQL, False),
+    (people.station_temperature_anomalies, people.STATION_TEMPERATURE_ANOMALIES_SQL, False),
     (people.station_min_temp, people.STATION_MIN_TEMP_SQL, False),
     (people.station_max_temp, people.STATION_MAX_TEMP_SQL, False),
     (people.station_temperature_range, people.STATION_TEMPERATURE_RANGE_SQL, False),
@@ -63,6 +67,7 @@ CASES = [
     (text.word_count_sorted, text.WORD_COUNT_SORTED_SQL, True),
     (text.word_count_per_book, text.WORD_COUNT_PER_BOOK_SQL, False),
     (text.top_words, text.TOP_WORDS_SQL, True),
+    (text.similar_books, text.SIMILAR_BOOKS_SQL, False),
     (graph.hero_degrees, graph.HERO_DEGREES_SQL, False),
     (graph.most_popular_hero, graph.MOST_POPULAR_HERO_SQL, False),
     (graph.least_popular_heroes, graph.LEAST_POPULAR_HEROES_SQL, False),
