@@ -65,7 +65,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of personal data in every document."""
+    """Counts, places and scores of personal data and secrets in every document."""
 
     def listed(kinds) -> Column:
         spans = F.concat(*(F.col(k.name) for k in kinds))
@@ -77,6 +77,7 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(k.name).cast("long").alias(f"n_{k.name}") for k in BASE),
         F.sha2(F.encode(listed(BASE), "UTF-8"), 256).alias("base_sha256"),
         listed((*BASE, *MORE)).alias("spans"),
+        F.transform(F.concat(*(F.col(k.name) for k in (*BASE, *MORE))), lambda s: s["score"]).alias("scores"),
     )
 
 

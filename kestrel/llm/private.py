@@ -1,4 +1,6 @@
-"""Personal data in texts: patterns propose spans, checksums confirm them, nearby words adjust the score.
+"""Personal data and secrets in texts: patterns propose spans, checksums confirm them, nearby words adjust the score.
+
+The score decides where a pattern alone says too little, as with access tokens.
 
 Everything is a column expression, so the work stays inside the JVM.  The
 patterns use possessive repeats and start only where a run of their characters
@@ -48,6 +50,7 @@ class Kind:
     valid: Callable[[Column], Column]
     score: float
     context: str
+    least: float = 0.0  # score from which on a confirmed match counts
 
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -84,6 +87,15 @@ MORE = (
         0.8,
         "iban|account|bank",
     ),
+    # Long runs of letters and digits are common and harmless; only the words before tell a secret.
+    Kind(
+        "secret",
+        r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+",
+        lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"),
+        0.5,
+        "token|secret|passw|api.?key|access.?key|credential|bearer",
+        0.6,
+    ),
 )
 
 
@@ -93,6 +105,17 @@ def _pieces(text: Column, kind: Kind) -> Column:
     return F.zip_with(gaps, found, lambda g, m: F.struct(g.alias("gap"), m.alias("found")))
 
 
+def _score(piece: Column, kind: Kind) -> Column:
+    """How likely a match is what it looks like: more so if a word of its context stands shortly before it."""
+    near = F.lower(F.right(piece["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
+    return F.when(near, F.lit(kind.score + CONTEXT_SCORE)).otherwise(F.lit(kind.score))
+
+
+def _accepted(piece: Column, kind: Kind) -> Column:
+    valid = kind.valid(piece["found"])
+    return valid & (_score(piece, kind) >= kind.least) if kind.least else valid
+
+
 def spans_of(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind, leftmost first and not overlapping, in code points."""
     span = "struct<kind:string,start:int,end:int,score:double,found:string>"
@@ -100,13 +123,11 @@ def spans_of(text: Column, kind: Kind) -> Column:
     def step(done: Column, piece: Column) -> Column:
         start = done["at"] + F.length(piece["gap"])
         end = start + F.length(piece["found"])
-        near = F.lower(F.right(piece["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
-        score = F.when(near, F.lit(kind.score + CONTEXT_SCORE)).otherwise(F.lit(kind.score))
         one = F.struct(
-            F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"),
+            F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), _score(piece, kind).alias("score"),
             piece["found"].alias("found"),
         )
-        kept = F.when(kind.valid(piece["found"]), F.concat(done["spans"], F.array(one))).otherwise(done["spans"])
+        kept = F.when(_accepted(piece, kind), F.concat(done["spans"], F.array(one))).otherwise(done["spans"])
         more = F.struct(end.alias("at"), kept.alias("spans"))
         return F.when(piece["found"].isNull(), done).otherwise(more).cast(f"struct<at:int,spans:array<{span}>>")
 
@@ -129,7 +150,7 @@ def _redact_kind(text: Column, kind: Kind) -> Column:
     def kept(piece: Column) -> Column:
         found, mark = piece["found"], F.lit(f"<{kind.name.upper()}>")
         return F.concat(
-            piece["gap"], F.when(found.isNull(), F.lit("")).when(kind.valid(found), mark).otherwise(found)
+            piece["gap"], F.when(found.isNull(), F.lit("")).when(_accepted(piece, kind), mark).otherwise(found)
         )
 
     return F.array_join(F.transform(_pieces(text, kind), kept), "")
@@ -141,7 +162,7 @@ def redact(text: Column) -> Column:
     def one(kind: Kind) -> Callable[[Column], Column]:
         return lambda t: _redact_kind(t, kind)
 
-    for kind in (*BASE, *MORE):
+    for kind in (*MORE, *BASE):  # a secret may hold what looks like a number of another kind
         # The array of one binds the text so far to a variable: it is computed once, though used twice.
         text = F.get(F.transform(F.array(text), one(kind)), F.lit(0))
     return text

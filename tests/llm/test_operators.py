@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from kestrel.llm import jobs
 from kestrel.llm.languages import fit_languages, predict_language
 from kestrel.llm.leaks import find_leaks
 from kestrel.llm.near import DEPTH, MEETINGS, link_near_duplicates, linked_to, region_keys, signatures
@@ -152,6 +154,39 @@ def test_private_data_is_found_and_redacted(spark):
     assert not any(s in clean[0] for s in spans) and clean[1:3] == [None, ""]
 
 
+def test_context_tells_secrets_from_other_long_runs(spark):
+    # Invented keys and numbers.
+    key = "4f9a0c1b2d3e4455667788990011aabbccddeeff"
+    texts = [f'TOKEN = "{key}"!', f"commit {key} is fine", "token of appreciation in characteristicallylong", f"{'x' * 50} token {key}", f"my api-key: {key[:16]}"]
+    docs = _docs(spark, texts)
+    found = {r["id"]: [s["found"] for s in r["secret"]] for r in find_private_data(docs).collect()}
+    assert found == {0: [key], 1: [], 2: [], 3: [key], 4: [key[:16]]}
+    clean = [r[0] for r in docs.orderBy("doc_id").select(redact(F.col("text"))).collect()]
+    assert clean == [t.replace(found[i][0], "<SECRET>") if found[i] else t for i, t in enumerate(texts)]
+
+
+def test_reported_spans_equal_plain_patterns(spark, sf001):
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(match):
+        return re.sub("[^0-9]", "", match)
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    for r in jobs.private_data(spark, sf001).collect():
+        spans = {k: [m.span() for m in re.finditer(p, texts[r["doc_id"]]) if valid(m.group())] for k, (p, valid) in kinds.items()}
+        listed = ",".join(f"{k}:{a}:{b}" for k, own in spans.items() for a, b in own)
+        assert [r[f"n_{k}"] for k in kinds] == [len(own) for own in spans.values()]
+        assert r["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert r["spans"].startswith(listed) and len(r["scores"]) == len(r["spans"].split(",")) * bool(r["spans"])
+
+
 def test_leaks_equal_brute_force(spark):
     items = [*_prose(10, 8), "too short", None, ""]
     texts = [*ODD, *_prose(11, 20), "too short", *(f"{a} {i[: len(i) * 9 // 10]} {a}" for a, i in zip(_prose(12, 8), items))]

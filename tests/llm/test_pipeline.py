@@ -64,3 +64,11 @@ def test_repeated_rows_and_rows_without_an_id_stay_once(spark, tmp_path):
     assert kept.columns == [c.split()[0] for c in SCHEMA.split(", ")]
     expected = [(1, texts[0]), (3, texts[1]), (None, texts[2]), (4, texts[3]), (5, None), (6, None)]
     assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, expected))
+
+
+def test_leaks_go_even_from_rows_without_an_id(spark, tmp_path):
+    item = " ".join(f"question{i}" for i in range(20))  # an invented benchmark item
+    _save(spark, tmp_path, [], [(1, item)])
+    rows = [(i, text, None, None, 0, "x", "y") for i, text in ((None, f"see {item} here"), (None, "fine"), (None, None), (2, item), (3, None))]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == ["(3, None)", "(None, 'fine')", "(None, None)"]
