@@ -52,9 +52,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(leaks.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    """Drops documents that hold a benchmark item.
+
+    Null texts hold none.  A row without an id is known by its text, and all rows
+    that share an id go if one of them holds an item.
+    """
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    leaks = find_leaks(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")), id_col="_key")
+    return keyed.join(leaks.select(F.col("id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
