@@ -57,6 +57,22 @@ def top_movies(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     return attach_titles(top, movies).select("movie_id", "title", "n").orderBy(F.desc("n"), "movie_id")
 
 
+def monthly_charts(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` movies with most rating rows of every UTC month, with the rank each held the month before.
+
+    Whole months are ranked, not only their first ``k``, so that a newcomer's old
+    rank is known; that takes one row per movie and month.
+    """
+    utc = F.to_utc_timestamp("rated_at", F.current_timezone())
+    month = F.trunc(utc, "month").alias("month")
+    counts = ratings.where("movie_id is not null").groupBy(month, "movie_id").agg(F.count("*").alias("n_ratings"))
+    order = Window.partitionBy("month").orderBy(F.desc("n_ratings"), "movie_id")
+    ranked = counts.withColumn("rank", F.row_number().over(order))
+    before = ranked.select(F.add_months("month", 1).alias("month"), "movie_id", F.col("rank").alias("previous_rank"))
+    found = ranked.where(F.col("rank") <= k).join(before, ["month", "movie_id"], "left")
+    return attach_titles(found, movies).select("month", "rank", "movie_id", "title", "n_ratings", "previous_rank")
+
+
 def user_rating_history(ratings: DataFrame, movies: DataFrame, user_id: int) -> DataFrame:
     """Every rating row of one user with a movie id, with titles; repeats kept."""
     rows = ratings.where((F.col("user_id") == F.lit(user_id)) & F.col("movie_id").isNotNull())

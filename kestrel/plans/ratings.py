@@ -12,7 +12,7 @@ from kestrel.operators.upsert import LatestRatings
 from kestrel.session import run_dir
 from kestrel.sources.sinks import write_and_read, write_table
 from kestrel.sources.tables import read_table
-from kestrel.sources.text_formats import read_rating_lines
+from kestrel.sources.text_formats import read_rating_lines, read_titles
 
 
 def _ratings(spark, data_dir):
@@ -136,6 +136,12 @@ def similarities_from_files(spark: SparkSession, path: str, out_dir: str | None
     return similarity.item_similarity(write_and_read(spark, clean, f"{out}/clean"))
 
 
+def charts_from_files(spark: SparkSession, ratings_path: str, titles_path: str, k: int = 10) -> DataFrame:
+    """The ``k`` most rated movies of every month, from ``user::movie::rating::time`` and ``movie::title`` lines."""
+    movies = read_titles(spark, titles_path, "::").select("movie_id", F.nullif("title", F.lit("")).alias("title"))
+    return summaries.monthly_charts(read_rating_lines(spark, ratings_path), movies, k)
+
+
 def approx_movie_similarities(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:
     """Movie-pair similarity with very active users thinned to about ``cap`` ratings each."""
     return similarity.capped_item_similarity(_ratings(spark, data_dir), cap)

@@ -135,6 +135,18 @@ def test_rating_lines_are_loaded_or_quarantined(spark, tmp_path):
     assert sorted(r["line"] for r in rejected) == sorted(bad) and all(r["reason"] for r in rejected)
 
 
+def test_charts_know_last_months_rank(spark, tmp_path):
+    january, february, april = 1577836800, 1580515200, 1585699200  # first seconds of months in UTC
+    lines = {january: [1] * 3 + [2] * 2 + [3], february: [3, 3, 3, 1, 1, 4], april: [1]}
+    (tmp_path / "ratings.txt").write_text("".join(f"5::{m}::::{t}\n" for t, own in lines.items() for m in own) + "5::::3::9\n")
+    (tmp_path / "titles.txt").write_text("1:: Émile\n3::\n4::É\n", encoding="utf-8")
+    found = ratings.charts_from_files(spark, str(tmp_path / "ratings.txt"), str(tmp_path / "titles.txt"), k=2).collect()
+    assert sorted(map(tuple, found)) == [
+        (dt.date(2020, 1, 1), 1, 1, " mile", 3, None), (dt.date(2020, 1, 1), 2, 2, None, 2, None),
+        (dt.date(2020, 2, 1), 1, 3, None, 3, 3), (dt.date(2020, 2, 1), 2, 1, " mile", 2, 1), (dt.date(2020, 4, 1), 1, 1, " mile", 1, None),
+    ]
+
+
 def test_equal_points_are_drawn_apart(spark, tmp_path, capsys):
     (tmp_path / "points").mkdir()
     (tmp_path / "points/a.txt").write_text("3.0,1.0\n" * 1000 + "5.0,2.0\n" * 1000 + ",1.0\n2.0,\n")
