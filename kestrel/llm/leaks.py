@@ -3,9 +3,14 @@
 A short item inside a long document has a tiny Jaccard similarity to it, so the
 search measures containment: an item's sketch is its smallest shingle hashes,
 and a document is a candidate when enough of them occur among all of its own
-shingles.  All sketches have the same length, or hold the whole item if it is
-shorter; the number of hits needed depends on the item's size, so that a contained
-item is missed with a chance of less than one in a million.  Candidates are confirmed on the items' full sets.
+shingles.  Items are partitioned by size.  Each size class has its own sketch
+length, longer for longer items, whose full comparison costs more, and skips
+the documents that are too short to hold any of its items.  The number of hits
+needed is such that a contained item is missed with a chance of less than one in
+a million.  Candidates are confirmed on the items' full sets.
+
+Items are shingled by one job, which writes them in order of size to the shared
+folder; the documents are read once, by tasks that load the items in bounded blocks.
 """
 
 from __future__ import annotations
@@ -13,24 +18,34 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
 from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from kestrel.llm.files import locate
 from kestrel.llm.words import hash_words, shingles, slices
+from kestrel.session import run_dir
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 MISS = 1e-6
-SKETCH = 24
-BLOCK_SHINGLES = 1 << 21  # item shingles held in memory at once (16 MB); more items are searched in more blocks
+BLOCK_BYTES = 1 << 24  # item shingles read at once
+HELD_BLOCKS = 4  # blocks that a task keeps for its next batch of documents
+
+
+def sketch_length(size: int) -> int:
+    """Length of the sketches in the class of items with ``size`` shingles; a class spans a factor of two."""
+    return 4 * size.bit_length()
 
 
 @lru_cache(maxsize=None)
-def hits_needed(size: int, containment: float = CONTAINMENT, sketch: int = SKETCH) -> int:
+def hits_needed(size: int, containment: float = CONTAINMENT) -> int:
     """Sketch hits that an item of ``size`` shingles shows if it is contained, but for a chance of ``MISS``."""
+    sketch = sketch_length(size)
     if size <= sketch:
         return ceil(containment * size - 1e-9)  # the sketch is the whole set
     missed, hits = 0.0, 0
@@ -41,31 +56,35 @@ def hits_needed(size: int, containment: float = CONTAINMENT, sketch: int = SKETC
 
 
 @dataclass
-class ItemBlock:
-    """A bounded set of items, ready to be looked up."""
+class SizeClass:
+    """Items of one size class, ready to be looked up."""
 
     ids: np.ndarray
     sets: list[np.ndarray]
+    least: float  # shingles that a document needs to hold the smallest item
     sketch: np.ndarray  # sorted hashes, and the item that each belongs to
     owner: np.ndarray
     needed: np.ndarray
     seen: np.ndarray  # by the first 16 bits of a hash: whether any sketch hash starts so
 
     @classmethod
-    def of(cls, rows: list[tuple[int, np.ndarray]], containment: float) -> ItemBlock:
-        sketch = np.concatenate([s[:SKETCH] for _, s in rows])
-        owner = np.repeat(np.arange(len(rows)), [min(SKETCH, len(s)) for _, s in rows])
+    def of(cls, rows: list[tuple[int, np.ndarray]], containment: float) -> SizeClass:
+        length = sketch_length(len(rows[0][1]))
+        sketch = np.concatenate([s[:length] for _, s in rows])
+        owner = np.repeat(np.arange(len(rows)), [min(length, len(s)) for _, s in rows])
         order = np.argsort(sketch, kind="stable")
         seen = np.zeros(1 << 16, dtype=bool)
         seen[sketch >> np.uint64(48)] = True
         return cls(
-            np.array([i for i, _ in rows]), [s for _, s in rows], sketch[order], owner[order],
-            np.array([hits_needed(len(s), containment) for _, s in rows]), seen,
+            np.array([i for i, _ in rows]), [s for _, s in rows], containment * min(len(s) for _, s in rows) - 1e-9,
+            sketch[order], owner[order], np.array([hits_needed(len(s), containment) for _, s in rows]), seen,
         )
 
     def search(self, text: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Text, item id, item size and shingles found, for pairs with enough sketch hits."""
-        likely = np.flatnonzero(self.seen[hashes >> np.uint64(48)])
+        if not len(text):
+            return
+        likely = np.flatnonzero(self.seen[hashes >> np.uint64(48)] & (np.bincount(text) >= self.least)[text])
         low = np.searchsorted(self.sketch, hashes[likely], side="left")
         many = np.searchsorted(self.sketch, hashes[likely], side="right") - low
         entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
@@ -77,20 +96,42 @@ class ItemBlock:
             yield doc, int(self.ids[item]), len(whole), int(np.isin(whole, own).sum())
 
 
-def item_blocks(items: DataFrame, id_col: str, text_col: str, containment: float) -> Iterator[ItemBlock]:
-    """Streams the items into blocks of a bounded size; items without words are left out."""
-    held, size = [], 0
-    for item_id, text in items.select(items[id_col].cast("long"), items[text_col]).toLocalIterator():
-        own = np.unique(shingles(hash_words([text], fold_case=True), SHINGLE_WORDS)[1])
-        if not len(own) or item_id is None:
-            continue
-        if held and size + len(own) > BLOCK_SHINGLES:
-            yield ItemBlock.of(held, containment)
-            held, size = [], 0
-        held.append((item_id, own))
-        size += len(own)
-    if held:
-        yield ItemBlock.of(held, containment)
+def store_items(items: DataFrame, id_col: str, text_col: str) -> list[str]:
+    """Writes the sorted shingle hashes of every item in order of size; returns the files.
+
+    Items without an id or without words are left out.
+    """
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own in slices(batch, 1):
+                text, hashes = shingles(hash_words(own.column(1).to_pylist(), fold_case=True), SHINGLE_WORDS)
+                ends = np.searchsorted(text, np.arange(own.num_rows + 1))
+                sets = [np.unique(hashes[a:b]) for a, b in zip(ends, ends[1:])]
+                sizes = pa.array([len(s) for s in sets], pa.int64())
+                yield pa.RecordBatch.from_arrays([own.column(0), sizes, pa.array([s.tobytes() for s in sets], pa.binary())], ["item_id", "size", "hashes"])
+
+    spark, schema = items.sparkSession, "item_id long, size long, hashes binary"
+    folder = run_dir(spark, "benchmark_items")
+    rows = items.select(items[id_col].cast("long").alias("item_id"), items[text_col].alias("text")).where("item_id is not null")
+    stored = rows.mapInArrow(shingle, schema).where("size > 0").orderBy("size", "item_id")
+    stored.write.option("parquet.block.size", BLOCK_BYTES).parquet(folder)
+    return spark.read.schema(schema).parquet(folder).inputFiles()
+
+
+def read_block(file: str, group: int, containment: float) -> list[SizeClass]:
+    """The size classes of one bounded part of a file."""
+    fs, path = locate(file)
+    with fs.open_input_file(path) as source:
+        ids, hashes = pq.ParquetFile(source).read_row_group(group, columns=["item_id", "hashes"]).columns
+    rows = [(i, np.frombuffer(h, dtype=np.uint64)) for i, h in zip(ids.to_pylist(), hashes.to_pylist())]
+    return [SizeClass.of(list(own), containment) for _, own in groupby(rows, lambda row: len(row[1]).bit_length())]
+
+
+def count_blocks(file: str) -> int:
+    fs, path = locate(file)
+    with fs.open_input_file(path) as source:
+        return pq.ParquetFile(source).num_row_groups
 
 
 def find_leaks(
@@ -109,31 +150,29 @@ def find_leaks(
     text or item of fewer words is one shingle, its whole sequence, so a very
     short item matches only a document that says nothing else.  Null and empty
     texts match nothing; repeated rows and items match each time; other columns
-    are ignored.
+    are ignored.  Without items or documents the result is empty.
     """
-    spark = df.sparkSession
+    files = store_items(items, item_id_col, item_text_col)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = [(file, group) for file in files for group in range(count_blocks(file))]
+        load = lru_cache(maxsize=HELD_BLOCKS)(read_block)
+        for batch in batches:
+            texts = [
+                (own.column(0), *shingles(hash_words(own.column(1).to_pylist(), fold_case=True), SHINGLE_WORDS))
+                for own in slices(batch, 1)
+            ]
+            for block in blocks:
+                for sizes in load(*block, containment):
+                    for ids, text, hashes in texts:
+                        found = [x for x in sizes.search(text, hashes) if x[3] >= containment * x[2] - 1e-9]
+                        if found:
+                            doc, *rest = zip(*found)
+                            yield pa.RecordBatch.from_arrays(
+                                [ids.take(pa.array(doc, pa.int64())), *(pa.array(c, pa.int64()) for c in rest)],
+                                ["id", "item_id", "item_shingles", "found"],
+                            )
+
     id_type = df.schema[id_col].dataType.simpleString()
     rows = df.select(df[id_col].alias("id"), df[text_col].alias("text"))
-    schema = f"id {id_type}, item_id long, item_shingles long, found long"
-
-    def search(block: ItemBlock) -> DataFrame:
-        shared = spark.sparkContext.broadcast(block)
-
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for own in slices(batch, 1):
-                    text, hashes = shingles(hash_words(own.column(1).to_pylist(), fold_case=True), SHINGLE_WORDS)
-                    found = [x for x in shared.value.search(text, hashes) if x[3] >= containment * x[2] - 1e-9]
-                    if found:
-                        doc, *rest = zip(*found)
-                        yield pa.RecordBatch.from_arrays(
-                            [own.column(0).take(pa.array(doc, pa.int64())), *(pa.array(c, pa.int64()) for c in rest)],
-                            ["id", "item_id", "item_shingles", "found"],
-                        )
-
-        return rows.mapInArrow(match, schema)
-
-    leaks = spark.createDataFrame([], schema)
-    for block in item_blocks(items, item_id_col, item_text_col, containment):
-        leaks = leaks.union(search(block))
-    return leaks
+    return rows.mapInArrow(match, f"id {id_type}, item_id long, item_shingles long, found long")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kestrel.llm import jobs
+from kestrel.llm import jobs, leaks
 from kestrel.llm.languages import fit_languages, predict_language
 from kestrel.llm.leaks import find_leaks
 from kestrel.llm.near import DEPTH, MEETINGS, link_near_duplicates, linked_to, region_keys, signatures
@@ -204,6 +204,31 @@ def test_leaks_equal_brute_force(spark):
     assert {(r["id"], r["item_id"]) for r in find_leaks(_docs(spark, texts), bench).collect()} == expected
 
 
+def test_every_size_of_item_is_found_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "BLOCK_BYTES", 2048)
+    rng = random.Random(31)
+    # Made-up items of 1 to 3000 words; each lies whole in one document and with a gap of a third in another.
+    items = [" ".join(f"w{rng.randrange(5000)}" for _ in range(n)) for n in (1, 3, 5, 6, 9, 17, 40, 90, 200, 700, 3000) for _ in range(40)]
+    texts = [f"before it {q.upper()} after it" for q in items] + [q[: len(q) // 3] + " gap " + q[len(q) * 2 // 3 :] for q in items]
+
+    def sets(text):
+        w = text.lower().split()
+        return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))}
+
+    held = {}
+    for i, q in enumerate(items):
+        for s in sets(q):
+            held.setdefault(s, []).append(i)
+    sizes = [len(sets(q)) for q in items]
+    expected = set()
+    for d, t in enumerate(texts):
+        found = Counter(i for s in sets(t) for i in held.get(s, ()))
+        expected |= {(d, i, sizes[i], n) for i, n in found.items() if n >= 0.8 * sizes[i]}
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string").repartition(5)
+    assert len(expected) > 300
+    assert set(map(tuple, find_leaks(_docs(spark, texts), bench).collect())) == expected
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(13)
     base = _prose(14, 40)
