@@ -1,10 +1,11 @@
-"""What customers buy together, and how many come back."""
+"""What customers buy together, how many come back, and how much each is worth."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.measures import money
 from kestrel.operators.similarity import BLOCK_ROWS, blocked_sides, same_user_and_blocks
 
 
@@ -63,3 +64,51 @@ def customer_retention(purchases: DataFrame) -> DataFrame:
         "n_customers",
         (F.col("n_customers") / started).alias("share"),
     )
+
+
+def score_limits(df: DataFrame, column: str, levels: int = 5, parts: int = 100) -> DataFrame:
+    """One row with the least value of ``column`` that earns each score above 1.
+
+    A value's score rises with the share of rows below it, so equal values score
+    alike.  Rows are counted per value, and the running count is taken in
+    ``parts`` ranges side by side, on top of the totals of the ranges before.
+    """
+    values = df.select(F.col(column).alias("value"))
+    cuts = sorted(set(values.approxQuantile("value", [i / parts for i in range(1, parts)], 1 / parts)))
+    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= F.col("value").cast("double"))) if cuts else F.lit(0)
+    counts = values.groupBy("value").agg(F.count("*").alias("n")).withColumn("part", part)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = counts.groupBy("part").agg(F.sum("n").alias("n")).select(  # a row per range
+        "part", F.coalesce(F.sum("n").over(before.orderBy("part")), F.lit(0)).alias("earlier"), F.sum("n").over(Window.partitionBy()).alias("total")
+    )
+    within = F.coalesce(F.sum("n").over(before.partitionBy("part").orderBy("value")), F.lit(0))
+    below = counts.withColumn("within", within).join(F.broadcast(earlier), "part")
+    reached = [(F.col("earlier") + F.col("within")) * levels >= F.col("total") * s for s in range(1, levels)]
+    return below.agg(F.array(*(F.min(F.when(r, F.col("value"))) for r in reached)).alias(f"{column}_limits"))
+
+
+def customer_value_scores(purchases: DataFrame) -> DataFrame:
+    """Rates every customer from 1 to 5 by how recently, on how many days and for how much they bought.
+
+    Refunds and repeated rows don't count.  A busy customer's rows are summed per
+    day first.
+    """
+    utc = F.to_utc_timestamp("purchased_at", F.current_timezone())
+    days = kept_purchases(purchases).distinct().groupBy("customer_id", F.to_date(utc).alias("day")).agg(
+        F.max("purchased_at").alias("last"), F.sum(money(F.col("amount"))).alias("amount")
+    )
+    customers = days.groupBy("customer_id").agg(
+        F.max("last").alias("last_purchase"),
+        F.count("day").alias("n_days"),
+        F.round(F.sum("amount"), 2).alias("total"),
+    ).withColumn("recency", F.unix_micros("last_purchase")).checkpoint()
+    rated = {"recency": "recency_score", "n_days": "frequency_score", "total": "total_score"}
+    scored = customers
+    for column in rated:
+        scored = scored.join(F.broadcast(score_limits(customers, column)))  # one row
+
+    def score(column: str):
+        return F.size(F.filter(f"{column}_limits", lambda limit: limit <= F.col(column))) + 1
+
+    scores = [score(column).cast("int").alias(name) for column, name in rated.items()]
+    return scored.select("customer_id", "last_purchase", "n_days", F.col("total").cast("double").alias("total"), *scores)

@@ -309,3 +309,25 @@ def station_anomalies(obs: DataFrame) -> DataFrame:
     ).agg(tenths_c_to_f(F.avg("value")).alias("mean_f"))
     normal = F.avg("mean_f").over(Window.partitionBy("station_id", "kind", "month"))
     return months.withColumn("normal_f", normal).withColumn("anomaly_f", F.col("mean_f") - F.col("normal_f"))
+
+
+def station_hot_spells(obs: DataFrame, least: int = 300) -> DataFrame:
+    """Every unbroken run of days that reached ``least`` tenths of a degree Celsius, per station.
+
+    Readings shrink to one row per station and hot day before they are put in order.
+    """
+    hot = obs.where((F.col("kind") == "TMAX") & F.col("q_flag").isNull() & (F.col("value") >= least))
+    days = hot.groupBy("station_id", F.to_date("obs_date", "yyyyMMdd").alias("day")).agg(F.max("value").alias("value"))
+    # Within a run, the day and its place in the order rise together.
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    return (
+        days.withColumn("run", F.date_sub("day", place))
+        .groupBy("station_id", "run")
+        .agg(
+            F.min("day").alias("start_date"),
+            F.max("day").alias("end_date"),
+            F.count("*").cast("int").alias("n_days"),
+            tenths_c_to_f(F.max("value")).alias("peak_f"),
+        )
+        .drop("run")
+    )

@@ -174,3 +174,54 @@ def regional_report(tables, start="1992-01-01", first_year: int = 1992, last_yea
     return measures.where(keep).select(
         "r_name", "n_name", F.col("year").cast("int").alias("year"), "revenue", "max_discount", "discounts", "min_price", "max_price"
     )
+
+
+def sales_cube(tables) -> DataFrame:
+    """Lines, customers and revenue by market segment, brand and year, with every subtotal.
+
+    ``by_segment``, ``by_brand`` and ``by_year`` tell a subtotal from a missing
+    value.  Lines are summed per customer, brand and year before they are
+    multiplied into the eight combinations.
+    """
+    orders = tables["orders"].join(tables["customer"], F.col("o_custkey") == F.col("c_custkey")).select(
+        "o_orderkey", "c_custkey", F.col("c_mktsegment").alias("segment"), F.year("o_orderdate").alias("year")
+    )
+    lines = (
+        tables["lineitem"].select("l_orderkey", "l_partkey", "l_extendedprice", "l_discount")
+        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        .join(tables["part"].select("p_partkey", F.col("p_brand").alias("brand")), F.col("l_partkey") == F.col("p_partkey"))
+    )
+    split = ["segment", "brand", "year"]
+    sums = lines.groupBy("c_custkey", *split).agg(F.count("*").alias("n"), _revenue().alias("revenue"))
+    return (
+        sums.cube(*split)
+        .agg(
+            *((F.grouping(c) == 0).alias(f"by_{c}") for c in split),
+            F.sum("n").alias("n_lines"),
+            F.count_distinct("c_custkey").alias("n_customers"),
+            F.sum("revenue").cast("double").alias("revenue"),
+        )
+        .select("by_segment", "by_brand", "by_year", *split, "n_lines", "n_customers", "revenue")
+    )
+
+
+def trade_flows(tables) -> DataFrame:
+    """Lines and revenue per supplier nation, customer nation and year, domestic and foreign.
+
+    Lines are summed per pair of nation keys; names join the few rows that are left.
+    """
+    orders = tables["orders"].where("o_orderdate is not null").join(tables["customer"], F.col("o_custkey") == F.col("c_custkey"))
+    sums = (
+        tables["lineitem"].select("l_orderkey", "l_suppkey", "l_extendedprice", "l_discount")
+        .join(orders.select("o_orderkey", "c_nationkey", F.year("o_orderdate").alias("year")), F.col("l_orderkey") == F.col("o_orderkey"))
+        .join(tables["supplier"].select("s_suppkey", "s_nationkey"), F.col("l_suppkey") == F.col("s_suppkey"))
+        .groupBy("s_nationkey", "c_nationkey", "year")
+        .agg(F.count("*").alias("n"), _revenue().alias("revenue"))
+    )
+    names = tables["nation"].select("n_nationkey", "n_name")
+    return (
+        sums.join(names.toDF("s_nationkey", "supplier_nation"), "s_nationkey")
+        .join(names.toDF("c_nationkey", "customer_nation"), "c_nationkey")
+        .groupBy("supplier_nation", "customer_nation", "year")
+        .agg(F.sum("n").alias("n_lines"), F.sum("revenue").cast("double").alias("revenue"))
+    )

@@ -6,7 +6,7 @@ per task, so frequent words cost one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import raw_tokens, strip_non_ascii, word_tokens
@@ -59,3 +59,33 @@ def top_words(lines: DataFrame, k: int = 20, line_col: str = "line") -> DataFram
     """The ``k`` most frequent normalised words; ties go to the smaller word."""
     counts = word_count_normalized(lines, line_col, ascii_only=False)
     return counts.orderBy(F.desc("n"), "word").limit(k)
+
+
+# Lines of a book that are put in order together.
+STRETCH_LINES = 4096
+
+
+def next_words(lines: DataFrame, k: int = 3, stretch: int = STRETCH_LINES) -> DataFrame:
+    """The ``k`` words that most often follow each word, with their share of all that follow it.
+
+    Words follow each other across line ends, but not from book to book.  Only a
+    line's first and last word are put in order for that: first within stretches
+    of a book, then one row per stretch, so a very long book is not one task's work.
+    """
+    words = lines.select(
+        "book_id", F.floor(F.col("line_no") / stretch).alias("stretch"), F.struct("line_no", "line_id").alias("at"),
+        word_tokens(F.col("line")).alias("words"),
+    ).where(F.size("words") > 0)
+    rest = F.size("words") - 1
+    inside = words.select(F.explode(F.arrays_zip(F.slice("words", 1, rest).alias("word"), F.slice("words", 2, rest).alias("next_word"))).alias("p"))
+    ends = words.select("book_id", "stretch", "at", F.get("words", F.lit(0)).alias("first"), F.element_at("words", -1).alias("last"))
+    stretches = ends.groupBy("book_id", "stretch").agg(F.min_by("first", "at").alias("first"), F.max_by("last", "at").alias("last"))
+
+    def joints(df: DataFrame, order: str, *keys: str) -> DataFrame:
+        return df.select(F.lag("last").over(Window.partitionBy(*keys).orderBy(order)).alias("word"), F.col("first").alias("next_word")).dropna()
+
+    pairs = inside.select("p.word", "p.next_word").unionAll(joints(ends, "at", "book_id", "stretch")).unionAll(joints(stretches, "stretch", "book_id"))
+    counts = _count(pairs, ("word", "next_word"))
+    best = counts.withColumn("rank", F.row_number().over(Window.partitionBy("word").orderBy(F.desc("n"), "next_word"))).where(F.col("rank") <= k)
+    followed = counts.groupBy("word").agg(F.sum("n").alias("total"))
+    return best.join(followed, "word").select("word", "rank", "next_word", "n", (F.col("n") / F.col("total")).alias("share"))

@@ -56,6 +56,11 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.customer_retention(read_table(spark, data_dir, "purchases"))
 
 
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every customer from 1 to 5 by how recently, how often and for how much they bought."""
+    return baskets.customer_value_scores(read_table(spark, data_dir, "purchases"))
+
+
 def ingest_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes distinct purchase lines with an amount to ``clean`` and the rest to ``quarantine``."""
     out = out_dir or run_dir(spark, "ingest_purchases")
@@ -95,6 +100,11 @@ def station_yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.station_yearly_extremes(read_table(spark, data_dir, "observations"))
 
 
+def station_hot_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of days of 30 degrees Celsius or more at each station."""
+    return summaries.station_hot_spells(read_table(spark, data_dir, "observations"))
+
+
 def approx_station_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile of daily TMAX per station, in Fahrenheit."""
     return sketches.approx_station_percentiles(read_table(spark, data_dir, "observations"))
@@ -203,3 +213,22 @@ WITH m AS (
 ), n AS (SELECT *, avg(mean_f) OVER (PARTITION BY station_id, kind, month) AS normal_f FROM m)
 SELECT *, mean_f - normal_f AS anomaly_f FROM n
 """
+CUSTOMER_VALUE_SCORES_SQL = """
+WITH c AS (
+  SELECT customer_id, max(purchased_at) AS last_purchase, count(DISTINCT CAST(purchased_at AS DATE)) AS n_days,
+         CAST(round(sum(CAST(amount AS DECIMAL(22,6))), 2) AS DOUBLE) AS total
+  FROM (SELECT DISTINCT * FROM purchases WHERE amount >= 0) GROUP BY 1
+)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY n_days) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY total) - 1) // count(*) OVER () AS total_score
+FROM c
+"""
+STATION_HOT_SPELLS_SQL = """
+WITH d AS (
+  SELECT station_id, CAST(strptime(obs_date, '%Y%m%d') AS DATE) AS day, max(value) AS value FROM observations
+  WHERE kind = 'TMAX' AND q_flag IS NULL AND value IS NOT NULL GROUP BY 1, 2 HAVING max(value) >= 300
+), r AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY station_id ORDER BY day) AS INTEGER) AS run FROM d)
+SELECT station_id, min(day) AS start_date, max(day) AS end_date, count(*) AS n_days, max(value) * 0.1 * 1.8 + 32 AS peak_f
+FROM r GROUP BY station_id, run
+"""

@@ -42,6 +42,11 @@ def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.similar_books(_lines(spark, data_dir))
 
 
+def next_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three words that most often follow each word, as a typing aid needs them."""
+    return words.next_words(_lines(spark, data_dir))
+
+
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
     """Approximate most frequent words from a one-pass, bounded-memory summary."""
     return sketches.approx_top_words(_lines(spark, data_dir), k)
@@ -88,3 +93,11 @@ p AS (
 SELECT book_a, book_b, s / (la.l * lb.l) AS score, n_shared
 FROM p JOIN l la ON book_a = la.book_id JOIN l lb ON book_b = lb.book_id
 """
+NEXT_WORDS_SQL = f"""
+WITH t AS (SELECT book_id, line_no, line_id, list_filter({_WORD_SPLIT}, lambda x: x <> '') AS w FROM book_lines),
+u AS (SELECT book_id, line_no, line_id, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM t),
+p AS (SELECT word, lead(word) OVER (PARTITION BY book_id ORDER BY line_no, line_id, i) AS next_word FROM u),
+c AS (SELECT word, next_word, count(*) AS n FROM p WHERE next_word IS NOT NULL GROUP BY ALL)
+SELECT word, row_number() OVER (PARTITION BY word ORDER BY n DESC, next_word) AS rank, next_word, n, n / sum(n) OVER (PARTITION BY word) AS share
+FROM c QUALIFY rank <= 3
+"""

@@ -49,6 +49,16 @@ def domestic_sales_detail(spark: SparkSession, data_dir: str, region="ASIA") ->
     return warehouse.domestic_sales_detail(_tables(spark, data_dir), region)
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and customers by market segment, brand and year, with every subtotal."""
+    return warehouse.sales_cube(_tables(spark, data_dir, ("customer", "orders", "lineitem", "part")))
+
+
+def nation_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue between every supplier nation and every customer nation."""
+    return warehouse.trade_flows(_tables(spark, data_dir))
+
+
 def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registers the seven tables as temp views and reports their row counts."""
     frames = load_tables(spark, data_dir, WAREHOUSE_TABLES, register=True)
@@ -213,3 +223,19 @@ LINEITEMS_WITH_SUPPLIERS_SQL = "SELECT lineitem.*, supplier.* FROM lineitem JOIN
 ORDERS_IN_PERIOD_SQL = """
 SELECT * FROM orders WHERE o_orderdate >= DATE '1996-01-01' AND o_orderdate < DATE '1997-01-01'
 """
+SALES_CUBE_SQL = """
+WITH l AS (
+  SELECT c_mktsegment AS segment, p_brand AS brand, year(o_orderdate) AS year, c_custkey, l_extendedprice * (1 - l_discount) AS revenue
+  FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey JOIN part ON l_partkey = p_partkey
+)
+SELECT grouping(segment) = 0 AS by_segment, grouping(brand) = 0 AS by_brand, grouping(year) = 0 AS by_year, segment, brand, year,
+       count(*) AS n_lines, count(DISTINCT c_custkey) AS n_customers, sum(revenue) AS revenue
+FROM l GROUP BY CUBE (segment, brand, year)
+"""
+NATION_TRADE_FLOWS_SQL = """
+SELECT s.n_name AS supplier_nation, c.n_name AS customer_nation, year(o_orderdate) AS year, count(*) AS n_lines,
+       sum(l_extendedprice * (1 - l_discount)) AS revenue
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey JOIN supplier ON l_suppkey = s_suppkey
+JOIN nation s ON s_nationkey = s.n_nationkey JOIN nation c ON c_nationkey = c.n_nationkey
+WHERE o_orderdate IS NOT NULL GROUP BY 1, 2, 3
+"""

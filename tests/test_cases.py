@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import deque
+from collections import Counter, deque
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.operators import graph, learning, similarity, summaries, warehouse, words
-from kestrel.plans import ratings
+from kestrel.operators import baskets, graph, learning, similarity, summaries, warehouse, words
+from kestrel.operators.suggestions import suggest_neighbours
+from kestrel.plans import audit, ratings
 from kestrel.plans import warehouse as warehouse_jobs
 from kestrel.sources.sinks import read_latest
 
@@ -348,3 +349,57 @@ def test_components_of_a_long_shuffled_path(spark):
     lines = [(a, [b]) for a, b in zip(ids, ids[1:])]
     got = dict(graph.connected_components(_links(spark, lines)).collect())
     assert got == dict.fromkeys(ids, 1)
+
+
+def test_a_long_book_is_read_in_stretches(spark):
+    rng = random.Random(5)
+    books = {b: [" ".join(rng.choice("ABCDÉ") for _ in range(rng.randrange(4))) for _ in range(60)] for b in range(3)}
+    rows = [(100 * b + i, b, i // 2, line) for b, own in books.items() for i, line in enumerate(own)]
+    rng.shuffle(rows)
+    follows = Counter(p for own in books.values() for w in [" ".join(own).lower().split()] for p in zip(w, w[1:]))
+    expected = set()
+    for word in {a for a, _ in follows}:
+        own = sorted((-n, b) for (a, b), n in follows.items() if a == word)
+        expected |= {(word, i + 1, b, -n, -n / -sum(m for m, _ in own)) for i, (n, b) in enumerate(own[:3])}
+    df = spark.createDataFrame(rows, "line_id bigint, book_id bigint, line_no int, line string")
+    for stretch in (1, 7, 4096):
+        assert set(map(tuple, words.next_words(df, stretch=stretch).collect())) == expected
+    assert words.next_words(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("parts", [2, 7, 100])
+def test_scores_split_customers_into_fifths(spark, parts):
+    rng = random.Random(6)
+    values = [5] * 40 + [rng.randrange(50) for _ in range(83)]  # a third are equal
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    (limits,) = baskets.score_limits(df, "v", parts=parts).first()
+    for v in values:
+        assert 1 + sum(limit is not None and limit <= v for limit in limits) == 1 + 5 * sum(w < v for w in values) // len(values)
+    assert baskets.customer_value_scores(spark.createDataFrame([], "customer_id bigint, product_id bigint, amount double, purchased_at timestamp")).count() == 0
+
+
+def test_strangers_with_common_neighbours_are_suggested(spark):
+    rng = random.Random(7)
+    # Vertex 0 knows a great part of all others.
+    rows = [(0, list(range(1, 50)))] + [(rng.randrange(60), [rng.randrange(60) for _ in range(3)]) for _ in range(60)] + [(70, []), (71, [71])]
+    near = {v: set() for v in range(80)}
+    for v, own in rows:
+        for n in own:
+            if n != v:
+                near[v].add(n)
+                near[n].add(v)
+    expected = set()
+    for v in near:
+        own = sorted((-len(near[v] & near[s]), s) for s in near if s != v and s not in near[v] and len(near[v] & near[s]) > 1)
+        expected |= {(v, i + 1, s, -n) for i, (n, s) in enumerate(own[:4])}
+    links = spark.createDataFrame(rows, "vertex_id bigint, neighbors array<bigint>")
+    for block_rows in (5, 1000):
+        assert set(map(tuple, suggest_neighbours(links, 4, block_rows).collect())) == expected
+    assert suggest_neighbours(links.limit(0)).count() == 0
+
+
+def test_missing_keys_are_saved(spark, odd, tmp_path):
+    found = audit.key_audit(spark, odd, str(tmp_path)).collect()
+    saved = read_latest(spark, str(tmp_path / "missing_keys"))
+    counts = {(r["table_name"], r["column_name"]): r["count"] for r in saved.groupBy("table_name", "column_name").count().collect()}
+    assert len(found) == 10 and {(r["table_name"], r["column_name"]): r["n_missing_keys"] for r in found if r["n_missing_keys"]} == counts

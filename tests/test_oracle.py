@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kestrel.plans import graph, learning, people, ratings, text, warehouse
+from kestrel.plans import audit, graph, learning, people, ratings, text, warehouse
 
 from .conftest import assert_same_rows, duck_rows
 
@@ -14,6 +14,9 @@ CASES = [
     (warehouse.nation_discounts, warehouse.NATION_DISCOUNTS_SQL, True),
     (warehouse.nation_price_range, warehouse.NATION_PRICE_RANGE_SQL, False),
     (warehouse.regional_report, warehouse.REGIONAL_REPORT_SQL, False),
+    (warehouse.sales_cube, warehouse.SALES_CUBE_SQL, False),
+    (warehouse.nation_trade_flows, warehouse.NATION_TRADE_FLOWS_SQL, False),
+    (audit.key_audit, audit.KEY_AUDIT_SQL, False),
     (warehouse.domestic_sales_detail, warehouse.DOMESTIC_SALES_DETAIL_SQL, False),
     (warehouse.load_warehouse_tables, warehouse.LOAD_WAREHOUSE_TABLES_SQL, False),
     (warehouse.lineitems_with_orders, warehouse.LINEITEMS_WITH_ORDERS_SQL, False),
@@ -55,6 +58,8 @@ CASES = [
     (people.ingest_purchases, people.INGEST_PURCHASES_SQL, False),
     (people.products_bought_together, people.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     (people.customer_retention, people.CUSTOMER_RETENTION_SQL, False),
+    (people.customer_value_scores, people.CUSTOMER_VALUE_SCORES_SQL, False),
+    (people.station_hot_spells, people.STATION_HOT_SPELLS_SQL, False),
     (people.station_temperature_anomalies, people.STATION_TEMPERATURE_ANOMALIES_SQL, False),
     (people.station_min_temp, people.STATION_MIN_TEMP_SQL, False),
     (people.station_max_temp, people.STATION_MAX_TEMP_SQL, False),
@@ -68,6 +73,7 @@ CASES = [
     (text.word_count_per_book, text.WORD_COUNT_PER_BOOK_SQL, False),
     (text.top_words, text.TOP_WORDS_SQL, True),
     (text.similar_books, text.SIMILAR_BOOKS_SQL, False),
+    (text.next_words, text.NEXT_WORDS_SQL, False),
     (graph.hero_degrees, graph.HERO_DEGREES_SQL, False),
     (graph.most_popular_hero, graph.MOST_POPULAR_HERO_SQL, False),
     (graph.least_popular_heroes, graph.LEAST_POPULAR_HEROES_SQL, False),
