@@ -103,6 +103,15 @@ def test_repeated_rows_multiply_pairs(spark):
     assert similarity.item_similarity(ratings).first()["strength"] == 2
 
 
+def test_pairs_are_added_up_where_they_arise(spark):
+    # One user with 1500 movies has a million pairs; the plan has no join that would make a row of each.
+    ratings = spark.range(1500).select(F.lit(1).alias("user_id"), F.col("id").alias("movie_id"), F.lit(2.0).alias("rating"))
+    found = similarity.item_similarity(ratings, block_rows=100)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.agg(F.count("*"), F.sum("strength"), F.min("score")).first() == (1500 * 1499 // 2, 1500 * 1499 // 2, 1.0)
+    assert similarity.item_similarity(ratings, min_strength=1).count() == 0
+
+
 def test_one_movie_neighbours_equal_all_pairs(spark, sf001):
     from kestrel.sources.tables import read_table
 

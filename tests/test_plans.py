@@ -97,6 +97,11 @@ def test_bucketed_lines_are_not_shuffled_in_the_domestic_join(spark, sf001, larg
 def test_similarity_listing_is_shuffled_once_for_both_sides(spark, sf001):
     df = ratings.movie_similarities(spark, sf001)
     df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # By user and movie, by user, and by the two blocks that a pair lies in.
+    assert final.count(" Exchange ") == 3 and "Join" not in final
+    df = ratings.co_rated_pairs(spark, sf001)
+    df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     reused = [line for line in final.splitlines() if "ReusedExchange" in line]
     assert any("movie_b" in line and "hashpartitioning(ua" in line for line in reused)
