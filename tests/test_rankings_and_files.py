@@ -98,6 +98,9 @@ def test_neighbours_of_rated_movies_are_recommended(spark):
     found = recommend.recommend_from_neighbours(df, spark.createDataFrame(near, "movie_id bigint, neighbor_id bigint, score double"), k=2)
     # The movie rated 6 isn't a valid rating, so it still counts as unseen.
     assert sorted(map(tuple, found.collect())) == [(1, 1, 13, 3.0, 2), (1, 2, 14, 3.0, 1)]
+    # Candidates are added up and ranked where they arise.
+    after = found._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
+    assert "Aggregate" in after and "Exchange" not in after
 
 
 def test_large_baskets_and_common_words_are_split_without_loss(spark):
