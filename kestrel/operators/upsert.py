@@ -72,8 +72,11 @@ class LatestRatings:
         pending = [x for x in committed_snapshots(self.spark, self.versions_path, "m") if x[0] not in shown]
         if not pending:
             return
-        touched = self.spark.read.parquet(*(f for _, f in pending)).select("user_id", "movie_id").distinct()
-        updates = latest_per_pair(self._stored().join(touched, ["user_id", "movie_id"], "left_semi"))
+        stored = self._stored()
+        if shown:  # else every stored row is pending
+            touched = self.spark.read.parquet(*(f for _, f in pending)).select("user_id", "movie_id").distinct()
+            stored = stored.join(touched, ["user_id", "movie_id"], "left_semi")
+        updates = latest_per_pair(stored)
         self.latest.merge(updates, (self.latest.latest_version() or 0) + 1)
         publish(self.spark.createDataFrame([(n,) for n, _ in pending], "merge_id long").coalesce(1), f"{self.path}/shown")
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.measures import MONEY, rating_reject_reason, tenths_c_to_f, valid_rating
 from kestrel.functions.text import word_tokens
 from kestrel.operators.summaries import attach_titles
+from kestrel.operators.upsert import LatestRatings
 from kestrel.session import run_dir, table_path
 from kestrel.sources.schemas import TABLES
 from kestrel.sources.sinks import VersionedTable
@@ -193,24 +194,17 @@ def streaming_ratings_ingest(
 def streaming_latest_rating_upsert(
     spark: SparkSession, data_dir: str, out_dir=None, checkpoint_dir=None, source_path=None, max_files_per_trigger=None, trigger=None
 ) -> DataFrame:
-    """Keeps each user's latest valid rating per movie, with the number of distinct versions."""
+    """Keeps each user's latest valid rating per movie, with the number of distinct versions.
+
+    Batches are merged into a ``LatestRatings`` table, which knows the rows it
+    has seen from its own files, so nothing is kept in a state store.  Every
+    merge reads the stored rows: few large batches are cheaper than many small ones.
+    """
     run = _Run(spark, "stream_latest_ratings", out_dir, checkpoint_dir)
+    table = LatestRatings(spark, run.out)
     stream = _source(spark, data_dir, "ratings", source_path, max_files_per_trigger)
-    versions = (
-        stream.where(valid_rating(F.col("user_id"), F.col("movie_id"), F.col("rating")))
-        .select("user_id", "movie_id", F.col("rating").cast("int").alias("rating"), "rated_at")
-        .dropDuplicates()
-    )
-    agg = versions.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("rated_at", "rating")).alias("best"), F.count(F.lit(1)).alias("n_versions")
-    )
-
-    def finalize(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "user_id", "movie_id", F.col("best.rating").alias("rating"), F.col("best.rated_at").alias("rated_at"), "n_versions"
-        )
-
-    return run_keyed_aggregate(agg, ["user_id", "movie_id"], run.out, run.checkpoint, finalize=finalize, trigger=trigger)
+    _start(stream.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id + 1)), run.checkpoint, trigger)
+    return table.read()
 
 
 def streaming_hourly_rating_counts(

@@ -13,6 +13,7 @@ from kestrel.operators import summaries, words
 from kestrel.operators.ingest import ingest_ratings
 from kestrel.operators.upsert import latest_per_pair, rating_versions
 from kestrel.session import run_dir
+from kestrel.sources.sinks import path_exists
 from kestrel.sources.tables import read_table
 from kestrel.streaming import jobs
 
@@ -88,6 +89,12 @@ def test_hourly_windows_are_aligned_and_bounded(spark, odd, tmp_path):
     assert got.groupBy("window_start", "movie_id").count().where(F.col("count") > 1).count() == 0
 
 
+def test_latest_ratings_keep_no_state_outside_their_table(spark, odd, tmp_path):
+    args = _run_args(spark, "stateless")
+    jobs.streaming_latest_rating_upsert(spark, odd, source_path=_split_files(spark, odd, "ratings", tmp_path), **args)
+    assert path_exists(spark, f"{args['checkpoint_dir']}/commits") and not path_exists(spark, f"{args['checkpoint_dir']}/state")
+
+
 def test_empty_stream_gives_empty_table(spark, odd, tmp_path):
     empty = tmp_path / "empty"
     read_table(spark, odd, "purchases").limit(0).write.parquet(str(empty))
