@@ -6,7 +6,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from kestrel.operators.influence import kept_by_source
 from kestrel.plans import graph, people, ratings, text, warehouse
 
 
@@ -176,3 +178,11 @@ def test_popular_movie_is_split_when_titles_are_attached(spark, skew_settings):
     out = summaries.ratings_with_titles(rows, movies)
     assert len(out.collect()) == 30000
     assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_edges_kept_by_source_are_not_shuffled_again(spark):
+    edges = kept_by_source(spark.range(100).selectExpr("id % 7 as src", "id as dst"))
+    joined = edges.join(spark.range(7).hint("merge"), F.col("src") == F.col("id"))
+    assert joined._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+    assert joined.count() == 100
+    edges.unpersist()
