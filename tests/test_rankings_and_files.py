@@ -58,6 +58,16 @@ def test_communities_find_planted_groups(spark):
     assert influence.communities(spark.createDataFrame([(1, [])], LINKS)).collect() == [(1, 1)]
 
 
+def test_communities_judge_their_moves_without_extra_jobs(spark):
+    groups = {10 * g + i: 10 * g for g in range(3) for i in range(6)}
+    rows = [(a, [b for b in groups if a != b and groups[a] == groups[b] or (a, b) in ((0, 10), (10, 20))]) for a in groups]
+    spark.sparkContext.setJobGroup("communities", "three groups")
+    found = dict(influence.communities(spark.createDataFrame(rows, LINKS)).collect())
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("communities")
+    spark.sparkContext.setJobGroup("others", "")
+    assert found == groups and len(jobs) < 160
+
+
 def test_communities_of_the_graph_beat_its_components(spark, sf001):
     links = spark.read.parquet(f"{sf001}/hero_links.parquet")
     edges = influence.undirected_edges(links)
