@@ -1,7 +1,9 @@
-"""Join helpers."""
+"""How tables are laid out for joins and groups."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +22,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Rows that a task groups in memory at a time.
+ROWS_PER_TASK = 500_000
+
+
+def deal(rows: DataFrame, n_rows: int, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``rows`` dealt by ``keys`` to a task per ``rows_per_task``, if the session's shuffles have fewer tasks than that.
+
+    Spark deals every table to the same number of tasks, so what a task holds
+    grows with the table.  Groups whose keys include ``keys`` need no further
+    shuffle.  Smaller tables stay as they are.
+    """
+    tasks = math.ceil(n_rows / rows_per_task)
+    few = tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows if few else rows.repartition(tasks, *keys)

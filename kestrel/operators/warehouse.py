@@ -15,12 +15,13 @@ sort-merge from table sizes, and adaptive execution splits skewed partitions.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.measures import money
-from kestrel.operators.joins import broadcast_if_small
+from kestrel.operators.joins import broadcast_if_small, deal
 
 
 def _date(value) -> dt.date:
@@ -176,32 +177,43 @@ def regional_report(tables, start="1992-01-01", first_year: int = 1992, last_yea
     )
 
 
-def sales_cube(tables) -> DataFrame:
+# Each of them counts in eight combinations.
+LINES_PER_TASK = 250_000
+
+
+def sales_cube(tables, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
     """Lines, customers and revenue by market segment, brand and year, with every subtotal.
 
     ``by_segment``, ``by_brand`` and ``by_year`` tell a subtotal from a missing
     value.  Lines are summed per customer, brand and year before they are
-    multiplied into the eight combinations.
+    multiplied into the eight combinations.  That happens customer by customer, so
+    customers are counted without comparing them between tasks.
     """
+    n_lines = tables["lineitem"].count()
+
+    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+        return deal(rows, n_lines, *keys, rows_per_task=lines_per_task)
+
     orders = tables["orders"].join(tables["customer"], F.col("o_custkey") == F.col("c_custkey")).select(
         "o_orderkey", "c_custkey", F.col("c_mktsegment").alias("segment"), F.year("o_orderdate").alias("year")
     )
     lines = (
-        tables["lineitem"].select("l_orderkey", "l_partkey", "l_extendedprice", "l_discount")
+        dealt(tables["lineitem"].select("l_orderkey", "l_partkey", "l_extendedprice", "l_discount"), "l_orderkey")
         .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .join(tables["part"].select("p_partkey", F.col("p_brand").alias("brand")), F.col("l_partkey") == F.col("p_partkey"))
     )
     split = ["segment", "brand", "year"]
-    sums = lines.groupBy("c_custkey", *split).agg(F.count("*").alias("n"), _revenue().alias("revenue"))
+    by = [f"by_{c}" for c in split]
+    sums = dealt(lines, "c_custkey", *split).groupBy("c_custkey", *split).agg(F.count("*").alias("n"), _revenue().alias("revenue"))
+    ways = F.array(*(F.struct(*(F.lit(on).alias(c) for c, on in zip(by, way))) for way in product([False, True], repeat=3)))
     return (
-        sums.cube(*split)
-        .agg(
-            *((F.grouping(c) == 0).alias(f"by_{c}") for c in split),
-            F.sum("n").alias("n_lines"),
-            F.count_distinct("c_custkey").alias("n_customers"),
-            F.sum("revenue").cast("double").alias("revenue"),
-        )
-        .select("by_segment", "by_brand", "by_year", *split, "n_lines", "n_customers", "revenue")
+        dealt(sums, "c_custkey")
+        .select("*", F.inline(ways))
+        .select("c_custkey", *by, *(F.when(F.col(on), F.col(c)).alias(c) for on, c in zip(by, split)), "n", "revenue")
+        .groupBy("c_custkey", *by, *split)
+        .agg(F.sum("n").alias("n"), F.sum("revenue").alias("revenue"))
+        .groupBy(*by, *split)
+        .agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_customers"), F.sum("revenue").cast("double").alias("revenue"))
     )
 
 

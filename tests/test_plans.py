@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import contextlib
 import io
+import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators import warehouse as reports
 from kestrel.operators.influence import kept_by_source
 from kestrel.plans import graph, people, ratings, text, warehouse
+from kestrel.sources.tables import load_tables
+
+from .conftest import assert_same_rows, duck_rows
 
 
 def _plan(df) -> str:
@@ -165,8 +171,7 @@ def test_popular_movie_is_split_when_titles_are_attached(spark, skew_settings):
 
     from pyspark.sql import functions as F
 
-    from kestrel.operators import summaries
-
+    
     # Made-up ratings in which movie 7 holds a third of all rows.
     rows = spark.range(30000).select(
         (F.col("id") % 4000).alias("user_id"),
@@ -186,3 +191,14 @@ def test_edges_kept_by_source_are_not_shuffled_again(spark):
     assert joined._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
     assert joined.count() == 100
     edges.unpersist()
+
+
+def _tasks_dealt(df) -> list[int]:
+    return [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", _plan(df))]
+
+
+def test_large_sales_are_dealt_to_more_tasks(spark, sf001):
+    tables = load_tables(spark, sf001, ("customer", "orders", "lineitem", "part"), register=False)
+    df = reports.sales_cube(tables, lines_per_task=3000)
+    assert set(_tasks_dealt(df)) == {math.ceil(tables["lineitem"].count() / 3000)}
+    assert_same_rows(df.collect(), duck_rows(sf001, warehouse.SALES_CUBE_SQL))
