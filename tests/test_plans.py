@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators import summaries
 from kestrel.operators import warehouse as reports
 from kestrel.operators.influence import kept_by_source
 from kestrel.plans import graph, people, ratings, text, warehouse
@@ -171,7 +172,8 @@ def test_popular_movie_is_split_when_titles_are_attached(spark, skew_settings):
 
     from pyspark.sql import functions as F
 
-    
+    from kestrel.operators import summaries
+
     # Made-up ratings in which movie 7 holds a third of all rows.
     rows = spark.range(30000).select(
         (F.col("id") % 4000).alias("user_id"),
@@ -197,6 +199,13 @@ def _tasks_dealt(df) -> list[int]:
     return [int(n) for n in re.findall(r"hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", _plan(df))]
 
 
+def test_large_ratings_are_dealt_to_more_tasks(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/ratings.parquet")
+    df = summaries.user_activity(table, rows_per_task=1000)
+    assert _tasks_dealt(df) == [math.ceil(table.count() / 1000)]
+    assert_same_rows(df.collect(), duck_rows(sf001, ratings.USER_ACTIVITY_SQL))
+
+
 def test_large_sales_are_dealt_to_more_tasks(spark, sf001):
     tables = load_tables(spark, sf001, ("customer", "orders", "lineitem", "part"), register=False)
     df = reports.sales_cube(tables, lines_per_task=3000)
