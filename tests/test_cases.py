@@ -7,10 +7,12 @@ import random
 from collections import Counter, deque
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import baskets, graph, learning, similarity, summaries, warehouse, words
+from kestrel.operators.pairs import _from_bytes, _to_bytes
 from kestrel.operators.suggestions import suggest_neighbours
 from kestrel.plans import audit, ratings
 from kestrel.plans import warehouse as warehouse_jobs
@@ -297,6 +299,13 @@ def test_similarity_matches_plain_python(spark, seed, block_rows):
     assert_same_rows(got, expected)
 
 
+@pytest.mark.parametrize("values,most", [([1, 25, 3] * 100, 301), ([2**40, 0], 13), ([-1, 2**62], 17)])
+def test_packed_numbers_keep_only_the_bytes_they_need(values, most):
+    packed = _to_bytes(np.array(values))
+    assert len(packed) <= most
+    assert _from_bytes([packed, _to_bytes(np.array([7]))]).tolist() == [*values, 7]
+
+
 @pytest.mark.parametrize("block_rows", [2, 5])
 def test_blocked_co_rated_pairs_equal_unblocked(spark, block_rows):
     ratings = _ratings(spark, _random_ratings(8, n=200, users=6))
