@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.measures import money
-from kestrel.operators.similarity import BLOCK_ROWS, blocked_sides, same_user_and_blocks
+from kestrel.operators.joins import broadcast_if_small, deal
+from kestrel.operators.learning import dense_index
+from kestrel.operators.pairs import ROWS_PER_GROUP, pair_sums
+from kestrel.session import run_dir
+from kestrel.sources.sinks import write_and_read
+
+# Products whose basket counts may be copied to every task: a few dozen MB.
+MOST_PRODUCTS = 1_000_000
 
 
 def kept_purchases(purchases: DataFrame) -> DataFrame:
@@ -14,30 +21,37 @@ def kept_purchases(purchases: DataFrame) -> DataFrame:
     return purchases.where("amount >= 0")
 
 
-def products_bought_together(purchases: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def products_bought_together(purchases: DataFrame, block_rows: int = ROWS_PER_GROUP) -> DataFrame:
     """Number of baskets that hold both of two products, and how much more often than chance (lift).
 
-    A basket is what one customer buys on one UTC day.  Pairs are keyed by basket,
-    so a busy customer's days go to many tasks, and a very large basket is split
-    into blocks, every two of which meet once.
+    A basket is what one customer buys on one UTC day.  Pairs are added up where
+    their baskets meet (see ``pairs``), so a busy customer's pairs are never
+    shuffled; ``block_rows`` sets how many rows meet in one task.  Baskets are saved
+    in the session's shared folder, because several steps read them.
     """
+    spark = purchases.sparkSession
     day = F.to_date(F.to_utc_timestamp("purchased_at", F.current_timezone()))
-    baskets = kept_purchases(purchases).select(
-        F.struct("customer_id", day.alias("day")).alias("user_id"), F.col("product_id").alias("movie_id")
-    ).distinct()
-    a, b = blocked_sides(baskets, block_rows, {"movie_a": F.col("movie_id")}, {"movie_b": F.col("movie_id")}, ("movie_id",))
-    pairs = a.join(b.hint("merge"), same_user_and_blocks()).groupBy("movie_a", "movie_b").agg(F.count("*").alias("n_baskets"))
-    held = baskets.groupBy("movie_id").agg(F.count("*").alias("n"))
-    total = baskets.agg(F.count_distinct("user_id").alias("total"))
+    kept = kept_purchases(purchases).select(F.struct("customer_id", day.alias("day")).alias("basket"), "product_id")
+    baskets = deal(kept, purchases.count(), "basket").groupBy("basket").agg(F.collect_set("product_id").alias("products"))
+    baskets = write_and_read(spark, baskets, run_dir(spark, "baskets"))
+    several = baskets.where(F.size("products") > 1)
+    total = baskets.count()
+    n_rows = several.agg(F.sum(F.size("products"))).first()[0] or 0
+    held = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+    held = broadcast_if_small(held, MOST_PRODUCTS)
+    rows = several.join(dense_index(several, "basket", "user_id"), "basket").select(
+        "user_id", F.explode("products").alias("movie_id"), F.lit(1).alias("n")
+    )
     return (
-        pairs.join(held.toDF("movie_a", "n_a"), "movie_a")
-        .join(held.toDF("movie_b", "n_b"), "movie_b")
-        .join(F.broadcast(total))  # one row
+        pair_sums(rows, {"n_baskets": ("n", "n")}, n_rows, rows_per_group=block_rows)
+        .withColumnsRenamed({"movie_a": "product_a", "movie_b": "product_b"})
+        .join(held.toDF("product_a", "n_a"), "product_a")
+        .join(held.toDF("product_b", "n_b"), "product_b")
         .select(
-            F.col("movie_a").alias("product_a"),
-            F.col("movie_b").alias("product_b"),
+            "product_a",
+            "product_b",
             "n_baskets",
-            (F.col("n_baskets").cast("double") * F.col("total") / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+            (F.col("n_baskets").cast("double") * F.lit(total) / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
         )
     )
 

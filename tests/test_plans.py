@@ -211,3 +211,9 @@ def test_large_sales_are_dealt_to_more_tasks(spark, sf001):
     df = reports.sales_cube(tables, lines_per_task=3000)
     assert set(_tasks_dealt(df)) == {math.ceil(tables["lineitem"].count() / 3000)}
     assert_same_rows(df.collect(), duck_rows(sf001, warehouse.SALES_CUBE_SQL))
+
+
+def test_product_pairs_are_added_up_without_a_shuffle(spark, sf001):
+    plan = people.products_bought_together(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    after, found, _ = plan.partition("FlatMapGroupsInArrow")
+    assert found and "Exchange hashpartitioning" not in after
